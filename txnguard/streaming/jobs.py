@@ -64,3 +64,20 @@ def stream_quarantine(spark: SparkSession, data_dir: str, model_id: int = 1) ->
     source = read_topic_stream(spark, folder=topic_folder(data_dir))
     run_stream_scoring(spark, source, model, outputs)
     return read_quarantine(spark, outputs.quarantine)
+
+
+def train_then_stream_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train recipe 1 on the history, save it, then stream-score every valid message with the loaded model.
+
+    Returns partition, offset, txn_id, probability and Prediction for each valid
+    message; invalid ones go to the quarantine table.
+    """
+    from txnguard.plans.training import train_recipe1
+    from txnguard.streaming.scoring import read_scored
+
+    trained = train_recipe1(spark, data_dir, seed, save_to=fresh_path(spark, "models", "trained_for_stream"))
+    model = load_model(spark, trained.path)
+    outputs = new_outputs(spark, "trained_score")
+    source = read_topic_stream(spark, folder=topic_folder(data_dir))
+    run_stream_scoring(spark, source, model, outputs, alerts_only=False)
+    return read_scored(spark, outputs.alerts)
