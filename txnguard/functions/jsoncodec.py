@@ -6,20 +6,18 @@ strings, quoted numbers and other values become null), and once as
 ``map<string,string>`` to learn which keys are present. Spark's double reader
 also accepts the quoted strings "NaN" and "Infinity"; the map parse tells them
 apart, because a bare non-finite number is rendered there with quotes and a
-string is rendered without them. The map parse is only evaluated for rows that
-need it (inside ``when``).
+string is rendered without them. ``streaming.decode`` applies both parses once per message.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnguard.schema import FEATURES, ID_COL, LABEL, MESSAGE_SCHEMA
+from txnguard.schema import ID_COL, LABEL, MESSAGE_SCHEMA
 
 _NON_FINITE = '"(NaN|Infinity|-Infinity)"'
 
@@ -42,12 +40,16 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Passing an option keeps Catalyst from splitting one struct parse into one parse per accessed field.
+PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
 def parse_typed(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, PARSE_OPTIONS)
 
 
 def parse_map(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>")
+    return F.from_json(text, "map<string,string>", PARSE_OPTIONS)
 
 
 def is_object_text(text: Column) -> Column:
@@ -55,68 +57,4 @@ def is_object_text(text: Column) -> Column:
     return parse_map(text).isNotNull() & F.rtrim(text).endswith("}")
 
 
-def decoded_field(typed: Column, raw_map: Column, name: str, dtype: T.DataType) -> Column:
-    """Typed field with quoted non-finite strings ("NaN", "Infinity") turned back to null."""
-    v = typed.getField(name)
-    if not isinstance(dtype, T.DoubleType):
-        return v
-    non_finite = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
-    quoted_in_source = ~raw_map.getItem(name).startswith('"')
-    return F.when(non_finite & quoted_in_source, F.lit(None).cast("double")).otherwise(v)
-
-
-def decode_columns(text_col: str = "text", schema: T.StructType = MESSAGE_SCHEMA) -> list[Column]:
-    """One column per schema field; all null when the text is not one JSON object."""
-    typed = parse_typed(F.col(text_col), schema)
-    raw = parse_map(F.col(text_col))
-    ok = F.rtrim(F.col(text_col)).endswith("}")
-    out = []
-    for f in schema.fields:
-        col = decoded_field(typed, raw, f.name, f.dataType)
-        out.append(F.when(ok, col).cast(f.dataType).alias(f.name))
-    return out
-
-
-def _finite(v: Column) -> Column:
-    """Present and a finite number (null counts as not finite)."""
-    return F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), F.lit(False))
-
-
-def _any(cols: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols)
-
-
-def message_reason(text_col: str = "text", value_col: str = "value", features: Sequence[str] = FEATURES) -> Column:
-    """First reason a message cannot be scored, or null when it is valid.
-
-    'null_value', 'malformed' (not UTF-8 text of exactly one JSON object),
-    'missing_key' (a feature key absent, exact case) or 'bad_value' (a feature
-    holding null, a string or NaN).
-    """
-    text = F.col(text_col)
-    raw = parse_map(text)
-    typed = parse_typed(text)
-    missing = _any([~F.map_contains_key(raw, F.lit(f)) for f in features])
-    bad = _any([~_finite(typed.getField(f)) for f in features])
-    utf8_ok = F.is_valid_utf8(F.col(value_col).cast("string"))
-    return (
-        F.when(F.col(value_col).isNull(), F.lit("null_value"))
-        .when(~utf8_ok | raw.isNull() | ~F.rtrim(text).endswith("}"), F.lit("malformed"))
-        .when(missing, F.lit("missing_key"))
-        .when(bad, F.lit("bad_value"))
-    )
-
-
-def valid_message(text_col: str = "text", value_col: str = "value", features: Sequence[str] = FEATURES) -> Column:
-    """Cheap validity test: every feature decodes to a non-NaN number (one typed parse)."""
-    typed = parse_typed(F.col(text_col))
-    ok = reduce(lambda a, b: a & b, [_finite(typed.getField(f)) for f in features])
-    utf8_ok = F.is_valid_utf8(F.col(value_col).cast("string"))
-    return (F.col(value_col).isNotNull() & utf8_ok & F.rtrim(F.col(text_col)).endswith("}")
-            & F.coalesce(ok, F.lit(False)))
-
-
-__all__ = [
-    "encode_row", "encode_binary", "message_text", "decode_columns", "message_reason", "valid_message",
-    "ID_COL", "LABEL",
-]
+__all__ = ["encode_row", "encode_binary", "message_text", "parse_typed", "parse_map", "ID_COL", "LABEL"]

@@ -1,35 +1,90 @@
-"""Decoding topic messages into transaction rows, with a reason for every message that cannot be scored."""
+"""Decoding topic messages into transaction rows, with a reason for every message that cannot be scored.
+
+Decoding is two steps: ``parse_messages`` parses each message once into a
+typed struct and a key map, and ``classify_parsed`` derives fields, validity
+and reason from those two columns. Callers that filter on validity persist the
+parsed step first (the stream does so per micro-batch); otherwise Catalyst
+inlines the parse into each predicate and field, and a message would be parsed
+once per field instead of once.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnguard.functions.jsoncodec import decode_columns, message_reason, message_text, valid_message
+from txnguard.functions.jsoncodec import message_text, parse_map, parse_typed
 from txnguard.schema import FEATURES, MESSAGE_SCHEMA
 
+_INF = float("inf")
 
-def with_text(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("text", message_text(F.col("value")))
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """partition, offset, timestamp, value, text and the two parses (``_typed``, ``_keys``)."""
+    text = message_text(F.col("value"))
+    return messages.select(
+        "partition", "offset", "timestamp", "value", text.alias("text"),
+    ).select(
+        "partition", "offset", "timestamp", "value", "text",
+        parse_typed(F.col("text"), MESSAGE_SCHEMA).alias("_typed"),
+        parse_map(F.col("text")).alias("_keys"),
+    )
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """partition, offset, txn_id, the 30 features and Class, decoded against the fixed schema."""
-    return with_text(messages).select("partition", "offset", *decode_columns("text", MESSAGE_SCHEMA))
 
+def _finite(v: Column) -> Column:
+    return F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(_INF)), F.lit(False))
 
-def classify_messages(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Decoded rows plus ``valid`` and, for invalid ones, ``reason``.
 
-    Validity needs one typed parse; the reason (which needs the key map as
-    well) is only computed for invalid messages.
+def _field(name: str, dtype: T.DataType) -> Column:
+    v = F.col("_typed").getField(name)
+    if isinstance(dtype, T.DoubleType):
+        # Spark's double reader also accepts the strings "NaN" / "Infinity"; in the key map a bare
+        # non-finite number is rendered with quotes and a string without, which tells them apart.
+        non_finite = F.isnan(v) | (F.abs(v) == F.lit(_INF))
+        from_string = ~F.col("_keys").getItem(name).startswith('"')
+        v = F.when(non_finite & from_string, F.lit(None).cast("double")).otherwise(v)
+    one_object = F.col("_keys").isNotNull() & F.rtrim(F.col("text")).endswith("}")
+    return F.when(one_object, v).cast(dtype).alias(name)
+
+
+def classify_parsed(parsed: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Decoded fields plus ``valid`` and, for invalid messages, ``reason``.
+
+    'null_value', 'malformed' (not UTF-8 text of exactly one JSON object),
+    'missing_key' (a feature key absent, exact case) or 'bad_value' (a feature
+    holding null, a string or a non-finite number).
     """
-    t = with_text(messages)
-    ok = valid_message("text", "value", features)
-    return t.select(
-        "partition", "offset", "timestamp", "text", *decode_columns("text", MESSAGE_SCHEMA),
-        ok.alias("valid"),
-        F.when(~ok, message_reason("text", "value", features)).alias("reason"),
+    fields = [_field(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
+    decoded = parsed.select("partition", "offset", "timestamp", "value", "text", "_keys", *fields)
+    utf8_ok = F.is_valid_utf8(F.col("value").cast("string"))
+    one_object = F.col("_keys").isNotNull() & F.rtrim(F.col("text")).endswith("}")
+    missing = reduce(lambda a, b: a | b, [~F.map_contains_key(F.col("_keys"), F.lit(f)) for f in features])
+    bad = reduce(lambda a, b: a | b, [~_finite(F.col(f)) for f in features])
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~utf8_ok | ~one_object, F.lit("malformed"))
+        .when(missing, F.lit("missing_key"))
+        .when(bad, F.lit("bad_value"))
     )
+    # Every feature finite implies every key present, so validity needs no key-map lookups.
+    valid = F.col("value").isNotNull() & utf8_ok & one_object & reduce(
+        lambda a, b: a & b, [_finite(F.col(f)) for f in features])
+    return decoded.select(
+        "partition", "offset", "timestamp", "text", *[f.name for f in MESSAGE_SCHEMA.fields],
+        valid.alias("valid"), F.when(~valid, reason).alias("reason"),
+    )
+
+
+def classify_messages(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Parse once (persisted, so predicates on validity do not re-parse), then classify."""
+    return classify_parsed(parse_messages(messages).persist(), features)
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """partition, offset, txn_id, the 30 features and Class, decoded against the fixed schema."""
+    fields = [_field(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
+    return parse_messages(messages).select("partition", "offset", *fields)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnguard.operators.scoring import LinearRiskModel
 from txnguard.schema import ID_COL, QUARANTINE_SCHEMA, STREAM_ALERT_SCHEMA
 from txnguard.session import path_exists
-from txnguard.streaming.decode import classify_messages
+from txnguard.streaming.decode import classify_parsed, parse_messages
 
 SCORED_SCHEMA_COLUMNS = ["partition", "offset", ID_COL, "probability", "Prediction"]
 
@@ -63,18 +63,24 @@ def run_stream_scoring(
     """Start the scoring query on a streaming topic DataFrame; with ``available_now`` wait until it drains."""
     if not outputs.checkpoint:
         raise ValueError("a checkpoint location is required")
-    classified = classify_messages(source)
+    parsed = parse_messages(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        out = score_batch(model, batch, alerts_only)
-        _write_once(out, f"{outputs.alerts}/batch={batch_id}")
-        _write_once(quarantine_batch(batch), f"{outputs.quarantine}/batch={batch_id}")
+        alerts_path = f"{outputs.alerts}/batch={batch_id}"
+        quarantine_path = f"{outputs.quarantine}/batch={batch_id}"
+        if path_exists(spark, f"{alerts_path}/_SUCCESS") and path_exists(spark, f"{quarantine_path}/_SUCCESS"):
+            return
+        cached = batch.persist()
+        classified = classify_parsed(cached).persist()
+        out = score_batch(model, classified, alerts_only)
+        _write_once(out, alerts_path)
+        _write_once(quarantine_batch(classified), quarantine_path)
         if console:
             out.show(truncate=False)
-        batch.unpersist()
+        classified.unpersist()
+        cached.unpersist()
 
-    writer = classified.writeStream.foreachBatch(process).option("checkpointLocation", outputs.checkpoint)
+    writer = parsed.writeStream.foreachBatch(process).option("checkpointLocation", outputs.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
