@@ -32,12 +32,16 @@ def upload_score(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataF
     """Alerts of every valid line of every accepted upload; rejections and invalid lines are written aside."""
     model = load_fixed_model(spark, data_dir, model_id)
     lines = tables.upload_lines(spark, data_dir)
-    verdicts = up.upload_validation(tables.uploads(spark, data_dir), lines)
-    verdicts.filter(~F.col("accepted")).select("upload_id", "file_name", "missing").write.mode("overwrite").parquet(
-        work_path(spark, "uploads", "rejected"))
-    up.invalid_upload_rows(lines).write.mode("overwrite").parquet(work_path(spark, "uploads", "quarantine"))
+    parsed = up.data_lines(lines).persist()
+    hdr = up.headers(up.clean_lines(lines))
+    (tables.uploads(spark, data_dir).select("upload_id", "file_name").join(hdr, "upload_id", "left")
+     .filter(F.col("missing").isNotNull() | F.col("header").isNull())
+     .select("upload_id", "file_name", F.coalesce("missing", F.lit(",".join(model.features))).alias("missing"))
+     .write.mode("overwrite").parquet(work_path(spark, "uploads", "rejected")))
+    up.invalid_upload_rows(parsed=parsed).write.mode("overwrite").parquet(work_path(spark, "uploads", "quarantine"))
     alerts_path = work_path(spark, "uploads", f"alerts_model_{model_id}")
-    score_upload_rows(model, up.valid_upload_rows(lines)).write.mode("overwrite").parquet(alerts_path)
+    score_upload_rows(model, up.valid_upload_rows(parsed=parsed)).write.mode("overwrite").parquet(alerts_path)
+    parsed.unpersist()
     return spark.read.parquet(alerts_path)
 
 

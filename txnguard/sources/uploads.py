@@ -80,15 +80,17 @@ def csv_scan(upload_lines: DataFrame, required: Sequence[str] = FEATURES) -> Dat
     return rows.select(F.col("upload_id").cast("long"), F.col("line_no").cast("int"), *required, LABEL)
 
 
-def valid_upload_rows(upload_lines: DataFrame, required: Sequence[str] = FEATURES) -> DataFrame:
+def valid_upload_rows(upload_lines: DataFrame | None = None, required: Sequence[str] = FEATURES,
+                      parsed: DataFrame | None = None) -> DataFrame:
     """Lines of accepted uploads with as many fields as the header and finite features."""
-    rows = data_lines(upload_lines, required)
+    rows = parsed if parsed is not None else data_lines(upload_lines, required)
     return rows.filter(F.col("missing").isNull() & F.col("n_fields_ok") & F.col("features_finite"))
 
 
-def invalid_upload_rows(upload_lines: DataFrame, required: Sequence[str] = FEATURES) -> DataFrame:
+def invalid_upload_rows(upload_lines: DataFrame | None = None, required: Sequence[str] = FEATURES,
+                        parsed: DataFrame | None = None) -> DataFrame:
     """Quarantined lines: short or long lines, non-finite features, lines of rejected uploads."""
-    rows = data_lines(upload_lines, required)
+    rows = parsed if parsed is not None else data_lines(upload_lines, required)
     reason = (
         F.when(F.col("missing").isNotNull(), F.lit("rejected_upload"))
         .when(~F.col("n_fields_ok"), F.lit("field_count"))
