@@ -83,13 +83,25 @@ def running_totals(
 
 def row_positions(
     df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (), name: str = "position",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """1-based position of each row in ``order_cols`` order within its group (a distributed row_number)."""
-    one = "_one"
-    out = running_totals(df.withColumn(one, F.lit(1).cast("long")), order_cols, [one], group_cols,
-                         prefix="_pos", rows_per_bucket=rows_per_bucket)
-    return out.withColumnRenamed("_pos" + one, name).drop(one)
+    """1-based position of each row in ``order_cols`` order within its group (a distributed row_number).
+
+    One global sort on (group, order) range-partitions on the whole composite
+    key, so a hot value of the first order column is split across tasks by the
+    later columns. A group's positions are the global ones minus the rows of
+    earlier groups, taken from a small per-group count table.
+    """
+    group_cols = list(group_cols)
+    ordered = sorted_positions(df, [F.col(c).asc() for c in [*group_cols, *order_cols]], name="_gpos")
+    if not group_cols:
+        return ordered.withColumnRenamed("_gpos", name)
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(*[F.col(c).asc() for c in group_cols]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_goff")).persist()
+    if offsets.count() > MAX_OFFSET_ROWS:
+        raise ValueError("too many groups for per-group positions")
+    return ordered.join(F.broadcast(offsets), on=group_cols).select(
+        *df.columns, (F.col("_gpos") - F.col("_goff")).cast("long").alias(name))
 
 
 def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

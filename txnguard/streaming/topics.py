@@ -8,8 +8,6 @@ Kafka path needs the spark-sql-kafka connector on the classpath.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +25,17 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 
-def _stream_path(path: str) -> tuple[str, str | None]:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def _stream_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file source path for a folder, or for a single Parquet file (as a one-file glob)."""
-    if path.endswith(".parquet") and os.path.isfile(path):
-        parent = os.path.dirname(path)
+    if _is_file(spark, path):
+        parent = path.rstrip("/").rsplit("/", 1)[0]
         return path[:-1] + "[" + path[-1] + "]", parent
     return path, None
 
@@ -61,7 +66,7 @@ def read_topic_stream(
         raise ValueError("give a topic folder or Kafka bootstrap servers")
     if starting_offsets not in ("earliest",):
         raise ValueError("a topic folder is read from its earliest message; use Kafka for other offsets")
-    path, base = _stream_path(folder)
+    path, base = _stream_path(spark, folder)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if base:
         reader = reader.option("basePath", base)
