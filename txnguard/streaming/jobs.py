@@ -81,3 +81,40 @@ def train_then_stream_score(spark: SparkSession, data_dir: str, seed: int = 42)
     source = read_topic_stream(spark, folder=topic_folder(data_dir))
     run_stream_scoring(spark, source, model, outputs, alerts_only=False)
     return read_scored(spark, outputs.alerts)
+
+
+# ---- reference SQL (DuckDB) for stream scoring with model 1 --------------------------------------
+def _stream_alerts_sql(model_id: int = 1) -> str:
+    from txnguard.functions.sqltext import FEATURE_LIST, is_nan, q
+    from txnguard.schema import FEATURES as _F
+
+    number = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+    fields = ",\n    ".join(
+        f"CASE WHEN json_type(t, '$.{f}') IN {number} THEN json_extract(t, '$.{f}')::DOUBLE END AS {q(f)}" for f in _F
+    )
+    present = " AND ".join(f"{q(f)} IS NOT NULL AND NOT {is_nan(q(f))} AND NOT isinf({q(f)})" for f in _F)
+    return f"""
+WITH msgs AS (SELECT "partition", "offset", decode(value) AS t FROM txn_messages WHERE value IS NOT NULL),
+objs AS (SELECT * FROM msgs WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
+typed AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(t, '$.txn_id') IN {number} THEN json_extract(t, '$.txn_id')::BIGINT END AS txn_id,
+    {fields}
+  FROM objs
+),
+valid AS (SELECT * FROM typed WHERE {present}),
+terms AS (SELECT DISTINCT model_id, position, feature, weight, center, scale FROM model_terms WHERE model_id = {model_id}),
+long_rows AS (UNPIVOT (SELECT "partition", "offset", {FEATURE_LIST} FROM valid) ON {FEATURE_LIST} INTO NAME feature VALUE x),
+margins AS (
+  SELECT l."partition", l."offset", m.threshold,
+         m.intercept + sum(t.weight * CASE WHEN t.scale = 0 THEN 0 ELSE (l.x - t.center) / t.scale END) AS margin
+  FROM long_rows l JOIN terms t ON t.feature = l.feature JOIN score_models m ON m.model_id = t.model_id
+  GROUP BY l."partition", l."offset", m.threshold, m.intercept
+)
+SELECT v."partition", v."offset", v.txn_id, v."Time", v."Amount", 1.0::DOUBLE AS "Prediction"
+FROM margins g JOIN valid v USING ("partition", "offset")
+WHERE 1.0 / (1.0 + exp(-g.margin)) > g.threshold
+"""
+
+
+STREAM_SCORE_SQL = _stream_alerts_sql(1)
