@@ -26,6 +26,8 @@ from txnguard.schema import FEATURES
 
 # Most models one scoring pass evaluates together; larger model tables are scored in chunks.
 MAX_MODELS_PER_PASS = 64
+# Most parameter rows (models x features) built into models on the driver.
+MAX_TERM_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ def models_from_tables(score_models: DataFrame, model_terms: DataFrame,
     """Build models from the parameter tables.
 
     These are small parameter tables (one row per model and term), so they are
-    collected to the driver; the number of rows fetched is checked first.
+    collected to the driver; at most MAX_TERM_ROWS rows are fetched.
     """
     models = score_models.select("model_id", "model_name", "recipe", "intercept", "threshold")
     terms = model_terms.select("model_id", "position", "feature", "weight", "center", "scale").dropDuplicates(
@@ -138,11 +140,11 @@ def models_from_tables(score_models: DataFrame, model_terms: DataFrame,
         ids = [int(i) for i in model_ids]
         models = models.filter(F.col("model_id").isin(ids))
         terms = terms.filter(F.col("model_id").isin(ids))
-    n_terms = terms.count()
-    if n_terms > 1_000_000:
-        raise ValueError(f"model_terms holds {n_terms} rows; too many to build models on the driver")
+    fetched = terms.limit(MAX_TERM_ROWS + 1).collect()
+    if len(fetched) > MAX_TERM_ROWS:
+        raise ValueError(f"model_terms holds more than {MAX_TERM_ROWS} rows; too many to build models on the driver")
     by_model: dict[int, list] = {}
-    for r in terms.collect():
+    for r in fetched:
         by_model.setdefault(int(r["model_id"]), []).append(r)
     out = []
     for m in sorted(models.collect(), key=lambda r: int(r["model_id"])):
