@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import bpe, secrets, token_files, url_rules
+from txnguard.llm import bpe, ngram_join, quality, secret_ledger, token_files, url_rules
+from txnguard.llm.stored import stored
 from txnguard.session import fresh_path
 from txnguard.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the three basic kinds, a digest of their spans, and all spans."""
     docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("path"), "text")
-    found = secrets.scan_secrets(docs, fresh_path(spark, "secret-ledger"))
+    found = secret_ledger.scan_secrets(docs, fresh_path(spark, "secret-ledger"))
     basic = ("assign", "access", "hex")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -68,3 +69,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of every document under the fixed and the adaptive quality rules."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    judged = quality.judge_quality(stored(quality.measure(docs).drop("text"), "quality-measures"))
+    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept")
+
+
+def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, by shared 5-word shingles."""
+    return ngram_join.link_documents(read_table(spark, data_dir, "documents"))
