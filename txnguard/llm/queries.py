@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import bpe, ngram_join, quality, secret_ledger, token_files, url_rules
+from txnguard.llm import bpe, decontaminate, line_dedup, ngram_join, quality, secret_ledger, token_files, toxicity, url_rules
 from txnguard.llm.stored import stored
 from txnguard.session import fresh_path
 from txnguard.sources.tables import read_table
@@ -81,3 +81,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, by shared 5-word shingles."""
     return ngram_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of each item's shingles they hold."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents, by the CRC of doc_id, lends no labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
