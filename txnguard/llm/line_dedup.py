@@ -1,6 +1,6 @@
 """Removal of repeated lines across documents, near copies included, with built-in functions only.
 
-Lines are normalised (lower case, digits as one zero, no punctuation). Equal ones are copies; for
+Lines are normalised (lower case, numbers as one zero, no ASCII punctuation). Equal ones are copies; for
 the others a 63-bit SimHash of their words is cut into three blocks, and two lines whose hashes
 differ in at most two bits must share a block. Candidates count as copies if their edit similarity
 is high. Of each connected group one line stays: the first by doc_id and position.
@@ -21,33 +21,36 @@ MOST_WORDS = 1_000_000
 LANES, LANE_BITS = 3, 21
 BLOCK = (1 << LANE_BITS) - 1
 #: Most edits for each character of the longer line, in percent.
-EDITS = 15
+EDITS = 10
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Lines that can be copies: row, doc_id, place, line (normalised) and key."""
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    line = F.regexp_replace(F.regexp_replace(F.lower("line"), r"\p{N}+", "0"), r"[^\p{L}\p{M}\p{N}]+", " ")
-    lines = rows.withColumn("line", F.trim(line)).where(F.length("line") >= 2 * LEAST_WORDS - 1)
-    return lines.withColumn("key", F.xxhash64("line"))
+def normalised(line: Column) -> Column:
+    """A-Z and all other letters in lower case, runs of ASCII digits as 0, other ASCII characters as one space."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x00-/:-`{-\x7F]+", " ")
+    return F.trim(words)
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Each distinct line: key, copies, first (its first place), size in words and simhash."""
-    tokens = lines.select("row", "doc_id", "place", "key", F.explode(F.split("line", " ")).alias("word"))
+def line_prints(docs: DataFrame) -> DataFrame:
+    """Every line of LEAST_WORDS or more words: row, doc_id, place, key (equal for copies), size in words and simhash."""
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = rows.withColumn("line", normalised(F.col("line"))).where(F.length("line") >= 2 * LEAST_WORDS - 1)
+    tokens = lines.select("row", "doc_id", "place", F.xxhash64("line").alias("key"), F.explode(F.split("line", " ")).alias("word"))
     tokens = tokens.withColumn("hash", F.xxhash64("word"))
     mask = sum(1 << (LANE_BITS * k) for k in range(LANES))
     votes = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(mask))).alias(f"v{i}") for i in range(LANE_BITS)]
     counted = tokens.groupBy("row", "doc_id", "place", "key").agg(F.count("*").alias("size"), *votes)
-    counted = counted.where(F.col("size") >= LEAST_WORDS)
     bits = F.lit(0).cast("long")
     for i in range(LANE_BITS):
         for k in range(LANES):
             lane = F.shiftrightunsigned(f"v{i}", LANE_BITS * k).bitwiseAND(F.lit(BLOCK))
             bits = bits.bitwiseOR(F.when(2 * lane > F.col("size"), F.lit(1 << (LANE_BITS * k + i))).otherwise(F.lit(0).cast("long")))
+    return counted.where(F.col("size") >= LEAST_WORDS).select("row", "doc_id", "place", "key", "size", bits.alias("simhash"))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line: key, copies, first (its first place), size and simhash."""
     first = F.min(F.struct("doc_id", "row", "place")).alias("first")
-    signed = counted.select("row", "doc_id", "place", "key", "size", bits.alias("simhash"))
-    return signed.groupBy("key").agg(F.count("*").alias("copies"), first, F.max("size").alias("size"), F.max("simhash").alias("simhash"))
+    return lines.groupBy("key").agg(F.count("*").alias("copies"), first, F.max("size").alias("size"), F.max("simhash").alias("simhash"))
 
 
 def may_link(x: str, y: str) -> Column:
@@ -57,7 +60,7 @@ def may_link(x: str, y: str) -> Column:
     return (apart <= 2) & (100 * least >= 75 * most)
 
 
-def near_lines(lines: DataFrame, prints: DataFrame) -> DataFrame:
+def near_lines(docs: DataFrame, prints: DataFrame) -> DataFrame:
     """Groups of lines that are near copies: node and root, both keys."""
     blocks = F.array(*(F.struct(F.lit(k).alias("k"), F.shiftrightunsigned("simhash", LANE_BITS * k).bitwiseAND(F.lit(BLOCK)).alias("b")) for k in range(LANES)))
     entries = prints.where(F.col("size") <= MOST_WORDS).select(F.col("key").alias("node"), "simhash", "size", F.explode(blocks).alias("block"))
@@ -66,13 +69,17 @@ def near_lines(lines: DataFrame, prints: DataFrame) -> DataFrame:
     other = (x["bucket"] == y["bucket"]) & (F.col("x.node") != F.col("y.node")) & may_link("x", "y")
     entries = stored(x.join(y, other, "left_semi").select("bucket", "x.*"), "near-lines")
     wanted = entries.select(F.col("node").alias("key")).distinct()
-    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").distinct(), "near-line-texts")
+    places = prints.join(wanted, "key", "left_semi").select("key", "first.row", "first.place")
+    held = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(places, "row")
+    line = F.get(F.split("text", "\n"), F.col("place"))
+    texts = stored(held.select("key", normalised(line).alias("line")).distinct(), "near-line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("key").alias("a"), F.col("line").alias("x"))
         right = texts.select(F.col("key").alias("b"), F.col("line").alias("y"))
         both = pairs.join(left, "a").join(right, "b")
-        return both.where(100 * F.levenshtein("x", "y") <= EDITS * F.greatest(F.length("x"), F.length("y")))
+        allowed = f"cast({EDITS} * greatest(length(x), length(y)) / 100 as int)"
+        return both.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0"))  # -1: more edits than allowed
 
     return link_groups(entries, may_link, verify)
 
@@ -84,9 +91,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     fewer than five words stay. A document keeps its row even if no line is left; null and empty
     texts stay as they are. Rows equal in doc_id and text count as one document.
     """
-    lines = numbered_lines(docs)
-    prints = stored(fingerprints(lines), "line-prints")
-    groups = near_lines(lines, prints)
+    lines = stored(line_prints(docs), "line-prints")
+    prints = stored(distinct_lines(lines), "distinct-lines")
+    groups = near_lines(docs, prints)
     grouped = prints.join(groups, prints["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     kept = grouped.select("key", "root").join(kept, "root").select("key", "kept")
