@@ -12,6 +12,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from txnguard.llm import words
 
 #: Distinct pieces whose ids a Python worker remembers.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -51,10 +52,12 @@ class BytePairEncoder:
         split = next(p for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.remembered: dict[str, list[int]] = {}
+        self.remembered: dict[str, tuple[int, ...]] = {}
 
     @classmethod
+    @lru_cache(1)
     def from_json(cls, text: str) -> BytePairEncoder:
+        """The encoder of a tokenizer file's content; a Python worker keeps it for its next task."""
         return cls(json.loads(text))
 
     def merge(self, symbols: list[int]) -> list[int]:
@@ -90,14 +93,14 @@ class BytePairEncoder:
                     heapq.heappush(queue, rank << 32 | h)
         return [s for s in symbols if s >= 0]
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def piece_ids(self, piece: str) -> tuple[int, ...]:
         """Ids of one piece of the split pattern, remembered for its next occurrence."""
         ids = self.remembered.get(piece)
         if ids is None:
             raw = piece.encode()
             symbols = [self.inner[b] for b in raw]
             symbols[-1] = self.last[raw[-1]]
-            ids = self.merge(symbols if min(symbols) >= 0 else [s for s in symbols if s >= 0])
+            ids = tuple(self.merge(symbols if min(symbols) >= 0 else [s for s in symbols if s >= 0]))
             if len(self.remembered) >= REMEMBERED_PIECES:
                 self.remembered.clear()
             self.remembered[piece] = ids
@@ -116,7 +119,7 @@ class BytePairEncoder:
             return self.pieces.findall(plain)
         return [plain[m.start() : m.end()] for m in self.pieces.finditer(known)]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> list[int] | tuple[int, ...]:
         """Ids of a text; strings of special tokens become their ids."""
         if not self.marks or not self.marks.search(text):
             found = [self.piece_ids(piece) for piece in self.split(text)]
