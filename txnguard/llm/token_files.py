@@ -17,6 +17,8 @@ import io
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from txnguard.llm import words
 from txnguard.llm.bpe import encode_words
 
 FRAME_IDS = 1 << 20
+#: Distinct words whose ids a Python worker remembers.
+REMEMBERED_WORDS = 800_000
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -40,6 +44,32 @@ HAS_CHECKSUMS = 0x80
 MANIFEST_SCHEMA = "file string, part int, n_docs long, n_tokens long"
 
 
+class LibraryEncoder:
+    """The tokenizers library with a memory of the words it has encoded."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.remembered: dict[str, tuple[int, ...]] = {}
+
+    @classmethod
+    @lru_cache(1)
+    def from_json(cls, tokenizer_json: str) -> LibraryEncoder:
+        """A Python worker keeps the encoder for its next task."""
+        return cls(tokenizer_json)
+
+    def encode(self, distinct: list[str]) -> list[tuple[int, ...]]:
+        new = [word for word in distinct if word not in self.remembered]
+        encoded = [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        fresh = dict(zip(new, encoded, strict=True))
+        out = [fresh[word] if word in fresh else self.remembered[word] for word in distinct]
+        if len(self.remembered) + len(fresh) > REMEMBERED_WORDS:
+            self.remembered.clear()
+        self.remembered.update(islice(fresh.items(), REMEMBERED_WORDS))
+        return out
+
+
 class TokenFileWriter:
     """Writes one token file to a binary stream."""
 
@@ -113,14 +143,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = LibraryEncoder.from_json(shared.value)
         writer, n_tokens = None, 0
-
-        def encode(distinct: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-
         for batch in words.slices(batches):
             if writer is None:
                 store, path = fs.FileSystem.from_uri(folder)
@@ -128,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
                 name = f"part-{part:06d}-{uuid.uuid4().hex}.zst"
                 store.create_dir(path, recursive=True)
                 writer = TokenFileWriter(store.open_output_stream(f"{path}/{name}", compression=None))
-            ids, offsets = encode_words(batch.column("text"), encode)
+            ids, offsets = encode_words(batch.column("text"), encoder.encode)
             for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:], strict=True):
                 writer.add(doc_id, np.append(ids[start:end], end_id))
             n_tokens += len(ids) + batch.num_rows
