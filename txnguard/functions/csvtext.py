@@ -43,9 +43,15 @@ def parse_number(field: Column) -> Column:
     )
 
 
+def is_finite(number: Column) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
+    return F.coalesce(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), F.lit(False))
+
+
 def parse_finite(field: Column) -> Column:
-    """Double for numeric text; null for NaN, empty, missing or other text."""
-    return F.when(field.rlike(NUMBER_PATTERN), field.cast("double")).otherwise(F.lit(None).cast("double"))
+    """Double for numeric text within a double's range; null for NaN, empty, missing or other text."""
+    number = F.when(field.rlike(NUMBER_PATTERN), field.cast("double"))
+    return F.when(is_finite(number), number)
 
 
 def field_by_name(fields: Column, header: Column, name: str) -> Column:

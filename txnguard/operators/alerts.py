@@ -12,17 +12,23 @@ from txnguard.schema import ALERT_SCHEMA, FEATURES, ID_COL
 from txnguard.session import path_exists
 
 
+def require_columns(model: LinearRiskModel, txns: DataFrame, key: str = ID_COL) -> None:
+    """Name every column that scoring needs and the input lacks."""
+    missing = {key, "Time", "Amount", *model.features} - set(txns.columns)
+    if missing:
+        raise ValueError(f"input lacks required columns: {', '.join(sorted(missing))}")
+
+
 def flagged_alerts(model: LinearRiskModel, txns: DataFrame, key: str = ID_COL) -> DataFrame:
     """txn_id, unscaled Time and Amount, Prediction = 1.0 for distinct valid rows above the threshold."""
-    missing = [c for c in [key, "Time", "Amount", *model.features] if c not in txns.columns]
-    if missing:
-        raise ValueError(f"input lacks required columns: {', '.join(sorted(set(missing)))}")
-    valid = dedupe_transactions(txns.filter(features_valid(model.features)), key)
+    require_columns(model, txns, key)
     prob = LinearRiskModel.probability_of(model.margin_col())
-    return valid.filter(prob > F.lit(float(model.threshold))).select(
+    # Copies score alike, so only the few narrow alerts are shuffled to drop them.
+    flagged = txns.filter(features_valid(model.features)).filter(prob > F.lit(float(model.threshold)))
+    return dedupe_transactions(flagged.select(
         F.col(key).cast("long").alias(ID_COL), F.col("Time").cast("double").alias("Time"),
         F.col("Amount").cast("double").alias("Amount"), F.lit(1.0).alias("Prediction"),
-    )
+    ), ID_COL)
 
 
 def write_alert_table(spark: SparkSession, model: LinearRiskModel, txns: DataFrame, path: str) -> dict:
@@ -31,6 +37,7 @@ def write_alert_table(spark: SparkSession, model: LinearRiskModel, txns: DataFra
     The counts are observed during the write itself (``DataFrame.observe``), so
     no second pass over the input is needed.
     """
+    require_columns(model, txns)
     obs = Observation("batch_score")
     feats = list(model.features)
     observed = txns.observe(
@@ -55,10 +62,6 @@ def empty_alert_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], ALERT_SCHEMA).write.mode("overwrite").parquet(path)
 
 
-def create_alert_table_if_absent(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([], ALERT_SCHEMA).write.mode("ignore").parquet(path)
-
-
 def alert_records(alerts: DataFrame) -> DataFrame:
     """One JSON record per alert (Time, Amount, Prediction), as the dashboard feed serves them."""
     return alerts.select(ID_COL, F.to_json(F.struct("Time", "Amount", "Prediction")).alias("record"))

@@ -50,5 +50,5 @@ def txn_validation(txns: DataFrame, features: Sequence[str] = FEATURES, label: s
 
 def quarantine_rows(txns: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, key: str = ID_COL) -> DataFrame:
     """Distinct invalid rows with their reason, for the quarantine table."""
-    reasoned = dedupe_transactions(txns, key).withColumn("reason", invalid_reason(features, label))
-    return reasoned.filter(F.col("reason").isNotNull())
+    reasoned = txns.withColumn("reason", invalid_reason(features, label))
+    return dedupe_transactions(reasoned.filter(F.col("reason").isNotNull()), key)

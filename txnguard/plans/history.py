@@ -115,7 +115,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, topic_dir: str | No
         return messages
     published = spark.read.parquet(target)
     text = F.col("value").cast("string")
-    return published.select(F.get_json_object(text, "$.txn_id").cast("long").alias(ID_COL), text.alias("value"))
+    return published.select(F.from_json(text, f"{ID_COL} long")[ID_COL].alias(ID_COL), text.alias("value"))
 
 
 FEATURE_COLUMNS = FEATURES

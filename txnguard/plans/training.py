@@ -124,10 +124,15 @@ class Trained:
     path: str
 
 
-def train_recipe1(spark: SparkSession, data_dir: str, seed: int = 42, save_to: str | None = None) -> Trained:
-    train, test = _recipe1_split(spark, data_dir, seed)
+def quarantine_history(spark: SparkSession, data_dir: str) -> None:
+    """Write the rows that training leaves out, with the reason for each."""
     invalid = quarantine_rows(tables.card_txns(spark, data_dir))
     invalid.write.mode("overwrite").parquet(work_path(spark, "quarantine", "training"))
+
+
+def train_recipe1(spark: SparkSession, data_dir: str, seed: int = 42, save_to: str | None = None) -> Trained:
+    train, test = _recipe1_split(spark, data_dir, seed)
+    quarantine_history(spark, data_dir)
     result = tune_elasticnet_auc(spark, train)
     model = LinearRiskModel(**{**result.model.__dict__, "model_id": 101, "name": "trained_elasticnet"})
     scored = model.score(test)
@@ -165,6 +170,7 @@ def _recipe2_split(spark: SparkSession, data_dir: str, seed: int = 42):
 
 def train_recipe2(spark: SparkSession, data_dir: str, seed: int = 42, save_to: str | None = None):
     train, test = _recipe2_split(spark, data_dir, seed)
+    quarantine_history(spark, data_dir)
     folded = splits.stratified_folds(train, 5)
     result = tune_l2_accuracy(spark, folded, seed=seed)
     model = LinearRiskModel(**{**result.model.__dict__, "model_id": 102, "name": "trained_l2_smote"})

@@ -1,10 +1,9 @@
 """Uploaded CSV files, stored one row per line, parsed by each file's own header.
 
 Every file has its own header, so data lines are joined to their file's header
-line. The header table has one row per upload; it is broadcast when its row
-count is under a checked limit, so a single huge upload (one file may hold a
-third of all lines) never lands in one join task. Above the limit the join is a
-shuffle join and adaptive execution splits skewed partitions. Per-file counts
+line. The header table has one row per upload, so adaptive execution broadcasts
+it while it is small and otherwise splits the partition of a huge upload (one
+file may hold a third of all lines). Per-file counts
 are grouped aggregates with map-side combining, which a hot upload does not
 unbalance.
 """
@@ -16,12 +15,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.functions.csvtext import field_by_name, parse_finite, parse_number, split_fields, strip_line
+from txnguard.functions.csvtext import field_by_name, is_finite, parse_finite, parse_number, split_fields, strip_line
 from txnguard.schema import FEATURES, LABEL
 
-MAX_BROADCAST_HEADERS = 200_000
-
-
 def clean_lines(upload_lines: DataFrame) -> DataFrame:
     """upload_id, line_no, text (without CR / BOM) and whether the line is blank."""
     text = strip_line(F.col("line"), F.col("line_no"))
@@ -45,9 +41,7 @@ def headers(lines: DataFrame, required: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def join_headers(body: DataFrame, hdr: DataFrame, how: str = "inner") -> DataFrame:
-    n = hdr.count()
-    side = F.broadcast(hdr) if n <= MAX_BROADCAST_HEADERS else hdr
-    return body.join(side, on="upload_id", how=how)
+    return body.join(hdr, on="upload_id", how=how)
 
 
 def data_lines(upload_lines: DataFrame, required: Sequence[str] = FEATURES) -> DataFrame:
@@ -70,7 +64,7 @@ def data_lines(upload_lines: DataFrame, required: Sequence[str] = FEATURES) -> D
     )
     finite = F.lit(True)
     for f in required:
-        finite = finite & F.col(f).isNotNull() & ~F.isnan(F.col(f))
+        finite = finite & is_finite(F.col(f))
     return out.withColumn("features_finite", finite)
 
 
@@ -111,7 +105,7 @@ def upload_validation(uploads: DataFrame, upload_lines: DataFrame, required: Seq
     finite = F.lit(True)
     for f in required:
         v = parse_number(field_by_name(F.col("fields"), F.col("header"), f))
-        finite = finite & v.isNotNull() & ~F.isnan(v)
+        finite = finite & is_finite(v)
     invalid = ~F.col("blank") & (~accepted | (F.size("fields") != F.size("header")) | ~finite)
     counts = joined.groupBy("upload_id").agg(
         F.sum(F.when(~F.col("blank"), 1).otherwise(0)).alias("data_lines"),
@@ -144,11 +138,14 @@ def upload_messages(upload_lines: DataFrame) -> DataFrame:
     hdr = headers(lines)
     body = lines.filter((F.col("line_no") > 1) & ~F.col("blank")).withColumn("fields", split_fields(F.col("text")))
     joined = join_headers(body, hdr)
-    values = F.transform(
+    # A name that a header repeats keeps its first column, so such a file harms no other.
+    places = F.filter(
         F.sequence(F.lit(1), F.size("header")),
-        lambda i: parse_finite(F.try_element_at(F.col("fields"), i)),
+        lambda i: F.array_position("header", F.element_at("header", i)) == i,
     )
+    names = F.transform(places, lambda i: F.element_at("header", i))
+    values = F.transform(places, lambda i: parse_finite(F.try_element_at(F.col("fields"), i)))
     return joined.select(
         F.col("upload_id").cast("long"), F.col("line_no").cast("int"),
-        F.to_json(F.map_from_arrays(F.col("header"), values)).alias("value"),
+        F.to_json(F.map_from_arrays(names, values)).alias("value"),
     )

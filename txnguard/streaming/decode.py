@@ -35,6 +35,26 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def is_one_object() -> Column:
+    """The text parsed, and nothing but JSON white space follows its first object.
+
+    Braces outside of strings tell where an object ends; nested objects are counted only if there are any.
+    """
+    bare = F.regexp_replace("text", r'"(?:[^"\\]++|\\.)*+"', "")
+    braces = F.regexp_replace(bare, "[^{}]", "")
+    closings = F.aggregate(
+        F.split(braces, ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed")),
+        lambda a, c: F.struct(
+            (a["depth"] + F.when(c == "{", 1).when(c == "}", -1).otherwise(0)).alias("depth"),
+            (a["closed"] + F.when((c == "}") & (a["depth"] <= 1), 1).otherwise(0)).alias("closed"),
+        ),
+        lambda a: a["closed"],
+    )
+    single = F.when(braces == "{}", True).otherwise(closings == 1)
+    return F.col("_keys").isNotNull() & bare.rlike(r"\}[ \t\r\n]*\z") & single
+
+
 def _finite(v: Column) -> Column:
     return F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(_INF)), F.lit(False))
 
@@ -47,7 +67,7 @@ def _field(name: str, dtype: T.DataType) -> Column:
         non_finite = F.isnan(v) | (F.abs(v) == F.lit(_INF))
         from_string = ~F.col("_keys").getItem(name).startswith('"')
         v = F.when(non_finite & from_string, F.lit(None).cast("double")).otherwise(v)
-    one_object = F.col("_keys").isNotNull() & F.rtrim(F.col("text")).endswith("}")
+    one_object = is_one_object()
     return F.when(one_object, v).cast(dtype).alias(name)
 
 
@@ -61,7 +81,7 @@ def classify_parsed(parsed: DataFrame, features: Sequence[str] = FEATURES) -> Da
     fields = [_field(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
     decoded = parsed.select("partition", "offset", "timestamp", "value", "text", "_keys", *fields)
     utf8_ok = F.is_valid_utf8(F.col("value").cast("string"))
-    one_object = F.col("_keys").isNotNull() & F.rtrim(F.col("text")).endswith("}")
+    one_object = is_one_object()
     missing = reduce(lambda a, b: a | b, [~F.map_contains_key(F.col("_keys"), F.lit(f)) for f in features])
     bad = reduce(lambda a, b: a | b, [~_finite(F.col(f)) for f in features])
     reason = (
