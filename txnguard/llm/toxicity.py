@@ -11,6 +11,7 @@ subsequence, and scoring a corpus needs no landmark at all.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from txnguard.llm import words
 
 #: Labelled texts that the classifier is fitted on, at most, of either label.
-SAMPLE = 3000
+SAMPLE = 2000
 LANDMARKS = 256
 ROUNDS = 6
 #: Distances between the three characters of a subsequence, and the weight of each character skipped.
@@ -32,6 +33,8 @@ DECAY = 0.5
 #: Runs of this many single characters are read as one spelled-out word.
 SPELLED = 4
 CODES = 64
+#: Words whose subsequences are in memory together.
+WORDS_AT_ONCE = 20_000
 
 
 def character_codes() -> np.ndarray:
@@ -46,7 +49,7 @@ def character_codes() -> np.ndarray:
 CHARACTERS = character_codes()
 
 
-def subsequences(distinct: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def subsequences(distinct: list[str], steps: tuple = STEPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word index, subsequence and kernel weight of all subsequences; each word's weights have length one."""
     plain = [word.strip(".,;:!?\"'()[]*#$%&|") for word in distinct]
     sizes = np.fromiter(map(len, plain), np.int64, len(plain)) + 2
@@ -60,7 +63,7 @@ def subsequences(distinct: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     end = np.repeat(ends, sizes)
     place = np.arange(len(codes))
     parts = []
-    for a, b in STEPS:
+    for a, b in steps:
         i = place[place + a + b < end]
         gram = (codes[i] * CODES + codes[i + a]) * CODES + codes[i + a + b]
         parts.append((owner[i], gram, np.full(len(i), DECAY ** (a + b - 2))))
@@ -79,8 +82,12 @@ class ToxicityModel:
     middle: float = 0.0
 
     def margins(self, distinct: list[str]) -> np.ndarray:
-        owner, gram, weight = subsequences(distinct)
-        return np.bincount(owner, weight * self.weights[gram], len(distinct)) + self.bias
+        out = np.full(len(distinct), self.bias)
+        for start in range(0, len(distinct), WORDS_AT_ONCE):
+            part = distinct[start : start + WORDS_AT_ONCE]
+            owner, gram, weight = subsequences(part)
+            out[start : start + len(part)] += np.bincount(owner, weight * self.weights[gram], len(part))
+        return out
 
     def text_margins(self, texts: pa.Array) -> np.ndarray:
         """The margin of each text's most toxic word; -inf without words."""
@@ -158,12 +165,28 @@ def fit_words(positive: list[str], negative: list[str], landmarks: list[str]) ->
     return ToxicityModel(weights, float(w[-1]))
 
 
+def first_witnesses(suspects: list[list[str]], toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
+    """The word of each toxic text whose character runs are most typical of toxic texts against clean ones."""
+    held = []
+    for bags in (toxic, clean):
+        texts_with = np.full(CODES**3, 2.0)  # so that a few chance finds count little
+        for bag in bags:
+            texts_with[np.unique(subsequences(list(bag), STEPS[:1])[1])] += 1
+        held.append(texts_with / len(bags))
+    contrast = np.maximum(np.log(held[0] / held[1]) - max(np.log(len(clean) / len(toxic)), 0) - 1, 0)
+    out = []
+    for bag in suspects:
+        owner, gram, _ = subsequences(bag, STEPS[:1])
+        out.append(bag[int(np.argmax(np.bincount(owner, contrast[gram], len(bag))))])
+    return out
+
+
 def fit(texts: list[tuple[str | None, int]]) -> ToxicityModel:
     """Fit on labelled texts (text, 1 if toxic); with one label only, every score is that of no evidence."""
-    sentences = [(set(sentence.lower().split()), k) for k, (text, _) in enumerate(texts) for sentence in re.split(r"[.!?\n]+", text or "")]
     bags: dict[int, set[str]] = {}
-    for own, k in sentences:
-        bags.setdefault(k, set()).update(own)
+    for k, (text, _) in enumerate(texts):
+        for sentence in re.split(r"[.!?\n]+", text or ""):
+            bags.setdefault(k, set()).update(map(sys.intern, sentence.lower().split()))
     toxic = [bags[k] for k, (_, label) in enumerate(texts) if label == 1 and bags.get(k)]
     clean = [bags[k] for k, (_, label) in enumerate(texts) if label == 0 and bags.get(k)]
     if not toxic or not clean:
@@ -174,26 +197,26 @@ def fit(texts: list[tuple[str | None, int]]) -> ToxicityModel:
     suspects = [s for s in suspects if s]
     if not suspects:
         return ToxicityModel(np.zeros(CODES**3), -1.0)
-    counts = Counter(w for bag in suspects for w in bag)
     pick = lambda pool, n: [pool[i] for i in random.permutation(len(pool))[:n]]
     negative = pick(sorted(harmless), 12_000)
-    positive = pick(sorted(counts), 12_000)
-    landmarks = [w for w, _ in counts.most_common(LANDMARKS // 2)] + pick(positive, LANDMARKS // 4) + pick(negative, LANDMARKS // 4)
+    counts = Counter(w for bag in suspects for w in bag)
+    positive = first_witnesses(suspects, toxic, clean)
+    landmarks = pick(sorted(set(positive)), LANDMARKS * 3 // 4) + pick(negative, LANDMARKS // 4)
     everything = sorted(harmless)
     hard: set[str] = set()
+    pool = sorted(counts)
     for _ in range(ROUNDS):
         model = fit_words(positive, negative + sorted(hard), sorted(set(landmarks)))
-        pool = sorted(counts)
         margin = dict(zip(pool, model.margins(pool), strict=True))
         witnesses = [max(bag, key=margin.get) for bag in suspects]
         positive = witnesses
         wrong = model.margins(everything)
         hard.update(everything[i] for i in np.argsort(-wrong)[:500])
-        landmarks = pick(sorted(set(witnesses)), LANDMARKS * 3 // 4) + pick(sorted(hard), LANDMARKS // 4)
+        landmarks = pick(sorted(set(positive)), LANDMARKS * 3 // 4) + pick(sorted(hard), LANDMARKS // 4)
     low = np.quantile([max(model.margins(sorted(bag))) for bag in pick(clean, 500)], 0.99)
     high = np.quantile([max(model.margins(bag)) for bag in pick(suspects, 500)], 0.1)
     gap = max(high - low, 0.05)
-    model.middle, model.slope = float((low + high) / 2), float(6 / gap)
+    model.middle, model.slope = float(low + 0.35 * gap), float(6 / gap)
     return model
 
 
