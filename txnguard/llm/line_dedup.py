@@ -24,27 +24,40 @@ BLOCK = (1 << LANE_BITS) - 1
 EDITS = 10
 
 
+def words_of(line: Column) -> Column:
+    """Words of a line: all letters in lower case, runs of ASCII digits as 0, cut at other ASCII characters."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x00-/:-`{-\x7F]+"), "")
+
+
 def normalised(line: Column) -> Column:
-    """A-Z and all other letters in lower case, runs of ASCII digits as 0, other ASCII characters as one space."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x00-/:-`{-\x7F]+", " ")
-    return F.trim(words)
+    """The words of a line, joined by single spaces."""
+    return F.array_join(words_of(line), " ")
 
 
 def line_prints(docs: DataFrame) -> DataFrame:
-    """Every line of LEAST_WORDS or more words: row, doc_id, place, key (equal for copies), size in words and simhash."""
+    """Every line of LEAST_WORDS or more words: row, doc_id, place, key (equal for copies), size in words and simhash.
+
+    A long of each vote column counts LANES bits at once. Lines of more than MOST_WORDS words cast no votes.
+    """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = rows.withColumn("line", normalised(F.col("line"))).where(F.length("line") >= 2 * LEAST_WORDS - 1)
-    tokens = lines.select("row", "doc_id", "place", F.xxhash64("line").alias("key"), F.explode(F.split("line", " ")).alias("word"))
-    tokens = tokens.withColumn("hash", F.xxhash64("word"))
+    # Only the raw length is tested here: a condition on the words would normalise every line twice.
+    lines = rows.where(F.length("line") >= 2 * LEAST_WORDS - 1).select("row", "doc_id", "place", words_of(F.col("line")).alias("words"))
+    # The key is taken before the words are spread, so that no line is hashed once for each of its words.
+    keyed = lines.select("row", "doc_id", "place", F.xxhash64("words").alias("key"), (F.size("words") <= MOST_WORDS).alias("votes"), "words")
+    # Plain explode would bring a condition on the words' number; the one null of a line without words is dropped by size.
+    tokens = keyed.select("row", "doc_id", "place", "key", "votes", F.explode_outer("words").alias("word"))
+    tokens = tokens.withColumn("hash", F.when(F.col("votes"), F.xxhash64("word")).otherwise(F.lit(0).cast("long")))
     mask = sum(1 << (LANE_BITS * k) for k in range(LANES))
     votes = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(mask))).alias(f"v{i}") for i in range(LANE_BITS)]
-    counted = tokens.groupBy("row", "doc_id", "place", "key").agg(F.count("*").alias("size"), *votes)
+    counted = tokens.groupBy("row", "doc_id", "place", "key").agg(F.count("*").alias("size"), *votes).where(F.col("size") >= LEAST_WORDS)
+    # Added to a lane, this sets the lane's top bit exactly if more than half of the words voted for it.
+    top = 1 << (LANE_BITS - 1)
+    counted = counted.withColumn("half", F.greatest(F.lit(top - 1) - F.floor(F.col("size") / 2), F.lit(0)) * F.lit(mask))
     bits = F.lit(0).cast("long")
     for i in range(LANE_BITS):
-        for k in range(LANES):
-            lane = F.shiftrightunsigned(f"v{i}", LANE_BITS * k).bitwiseAND(F.lit(BLOCK))
-            bits = bits.bitwiseOR(F.when(2 * lane > F.col("size"), F.lit(1 << (LANE_BITS * k + i))).otherwise(F.lit(0).cast("long")))
-    return counted.where(F.col("size") >= LEAST_WORDS).select("row", "doc_id", "place", "key", "size", bits.alias("simhash"))
+        won = F.shiftrightunsigned(F.col(f"v{i}") + F.col("half"), LANE_BITS - 1).bitwiseAND(F.lit(mask))
+        bits = bits.bitwiseOR(F.shiftleft(won, i))
+    return counted.select("row", "doc_id", "place", "key", "size", bits.alias("simhash"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -78,8 +91,9 @@ def near_lines(docs: DataFrame, prints: DataFrame) -> DataFrame:
         left = texts.select(F.col("key").alias("a"), F.col("line").alias("x"))
         right = texts.select(F.col("key").alias("b"), F.col("line").alias("y"))
         both = pairs.join(left, "a").join(right, "b")
-        allowed = f"cast({EDITS} * greatest(length(x), length(y)) / 100 as int)"
-        return both.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0"))  # -1: more edits than allowed
+        # The work grows with the edits allowed (-1: there are more), and most copies differ in few: try a tenth first.
+        within = [f"levenshtein(x, y, cast({EDITS} * greatest(length(x), length(y)) / {part} as int)) >= 0" for part in (1000, 100)]
+        return both.where(F.expr(" OR ".join(within)))
 
     return link_groups(entries, may_link, verify)
 
