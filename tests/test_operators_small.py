@@ -12,7 +12,7 @@ from txnguard.operators import metrics, ordering, splits
 from txnguard.operators.anomaly import exact_cut, flag_above, flag_counts
 from txnguard.operators.distributions import amount_histogram, auto_bin_count
 from txnguard.operators.features import fit_std_scaler, fit_zscore_scaler
-from txnguard.operators.scoring import LinearRiskModel
+from txnguard.operators.scoring import LinearRiskModel, score_with_models
 
 
 def test_threshold_is_strict(spark):
@@ -29,6 +29,15 @@ def test_zero_scale_term_contributes_nothing(spark):
     assert model.score(df).first()["margin"] == pytest.approx(-1.0 + 2.0 * (2.0 - 1.0) / 0.5)
 
 
+def test_copies_are_dropped_after_scoring(spark):
+    model = LinearRiskModel(features=("a",), weights=(2.0,), centers=(0.0,), scales=(1.0,), intercept=0.0)
+    df = spark.createDataFrame([(1, 1.0, 3.0), (1, 1.0, 3.0), (2, 0.0, -1.0)], "txn_id long, Class double, a double")
+    scored = score_with_models(df, [model], keep=["Class"], distinct="txn_id")
+    assert sorted((r["Class"], r["margin"]) for r in scored.collect()) == [(0.0, -2.0), (1.0, 6.0)]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "first(a#" not in plan
+
+
 def test_auc_with_ties_and_one_class(spark):
     df = spark.createDataFrame([(0.0, 0.1), (0.0, 0.5), (1.0, 0.5), (1.0, 0.9)], "Class double, s double")
     assert metrics.exact_auc(df, "s", "Class").first()["auc"] == pytest.approx(0.875)

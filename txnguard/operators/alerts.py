@@ -71,9 +71,10 @@ def export_alerts_csv(alerts: DataFrame, path: str) -> None:
     """Write alerts as one headed CSV file (Time,Amount,Prediction), replacing the earlier file.
 
     A single file needs a single writer; the rows stream through it without
-    being held in memory, and only flagged transactions reach this step.
+    being held in memory. ``repartition`` keeps the steps before it, such as
+    dropping copies, in many tasks, which ``coalesce`` would join into one.
     """
-    (alerts.select("Time", "Amount", "Prediction").coalesce(1)
+    (alerts.select("Time", "Amount", "Prediction").repartition(1)
      .write.mode("overwrite").option("header", True).csv(path))
 
 

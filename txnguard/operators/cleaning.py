@@ -22,16 +22,26 @@ def dedupe_transactions(txns: DataFrame, key: str = ID_COL) -> DataFrame:
     return txns.dropDuplicates([key])
 
 
+def valid_rows(txns: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Rows whose features are all present and not NaN, copies included: for jobs that drop copies after scoring."""
+    return txns.filter(features_valid(features))
+
+
+def labelled_rows(txns: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """Valid rows whose label is 0 or 1, copies included."""
+    return txns.filter(features_valid(features) & label_valid(label))
+
+
 def valid_transactions(txns: DataFrame, features: Sequence[str] = FEATURES, key: str = ID_COL) -> DataFrame:
     """Distinct transactions whose features are all present and not NaN (label ignored)."""
-    return dedupe_transactions(txns.filter(features_valid(features)), key)
+    return dedupe_transactions(valid_rows(txns, features), key)
 
 
 def labelled_transactions(
     txns: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, key: str = ID_COL
 ) -> DataFrame:
     """Distinct valid transactions whose label is 0 or 1: the rows training and metrics use."""
-    return dedupe_transactions(txns.filter(features_valid(features) & label_valid(label)), key)
+    return dedupe_transactions(labelled_rows(txns, features, label), key)
 
 
 def txn_validation(txns: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, key: str = ID_COL) -> DataFrame:

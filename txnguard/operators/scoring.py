@@ -173,9 +173,13 @@ def model_from_tables(score_models: DataFrame, model_terms: DataFrame, model_id:
     return models_from_tables(score_models, model_terms, [model_id])[0]
 
 
-def score_with_models(df: DataFrame, models: Sequence[LinearRiskModel], keep: Sequence[str]) -> DataFrame:
+def score_with_models(df: DataFrame, models: Sequence[LinearRiskModel], keep: Sequence[str],
+                      distinct: str | None = None) -> DataFrame:
     """Score every row with every model in one scan.
 
+    With ``distinct``, rows that share this id are copies and count once. Copies score
+    alike, so they are dropped after scoring: the shuffle carries the margins, not the features.
+
     Each row carries an array of (model_id, margin) structs, exploded into one
     row per model; the scan is shared and no join with the model table is
     needed. Output: keep columns, model_id, margin, probability, prediction.
@@ -187,11 +191,16 @@ def score_with_models(df: DataFrame, models: Sequence[LinearRiskModel], keep: Se
         chunk = models[start:start + MAX_MODELS_PER_PASS]
         for m in chunk:
             m.check_columns(df)
-        scored = df.select(
+        margins = [f"_margin_{i}" for i in range(len(chunk))]
+        ids = [distinct] if distinct and distinct not in keep else []
+        narrow = df.select(*keep, *ids, *[m.margin_col().alias(name) for m, name in zip(chunk, margins)])
+        if distinct:
+            narrow = narrow.dropDuplicates([distinct])
+        scored = narrow.select(
             *keep,
             F.explode(
-                F.array(*[F.struct(F.lit(int(m.model_id)).alias("model_id"), m.margin_col().alias("margin"),
-                                   F.lit(float(m.threshold)).alias("threshold")) for m in chunk])
+                F.array(*[F.struct(F.lit(int(m.model_id)).alias("model_id"), F.col(name).alias("margin"),
+                                   F.lit(float(m.threshold)).alias("threshold")) for m, name in zip(chunk, margins)])
             ).alias("_m"),
         ).select(*keep, "_m.model_id", "_m.margin", "_m.threshold")
         prob = LinearRiskModel.probability_of(F.col("margin"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.operators import alerts as alert_ops
-from txnguard.operators.cleaning import labelled_transactions, valid_transactions
+from txnguard.operators.cleaning import labelled_rows, valid_rows
 from txnguard.operators.metrics import confusion_counts
 from txnguard.operators.persistence import load_model, save_model
 from txnguard.operators.ranking import feature_importance as _importance, top_features as _top
@@ -31,8 +31,8 @@ def alert_store_path(spark: SparkSession, model_id: int) -> str:
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, probability and prediction of every distinct valid transaction under every model."""
-    valid = valid_transactions(tables.card_txns(spark, data_dir))
-    scored = score_with_models(valid, load_fixed_models(spark, data_dir), keep=[ID_COL])
+    valid = valid_rows(tables.card_txns(spark, data_dir))
+    scored = score_with_models(valid, load_fixed_models(spark, data_dir), keep=[ID_COL], distinct=ID_COL)
     return scored.select("model_id", ID_COL, "margin", "probability", "prediction")
 
 
@@ -68,7 +68,7 @@ def model_save_load(spark: SparkSession, data_dir: str, model_id: int = 1, path:
     save_model(spark, model, target)
     fresh = spark.newSession()
     loaded = load_model(fresh, target)
-    valid = valid_transactions(tables.card_txns(spark, data_dir))
+    valid = valid_rows(tables.card_txns(spark, data_dir))
     before_margin = model.margin_col()
     after_margin = loaded.margin_col()
     prob_b = LinearRiskModel.probability_of(before_margin)
@@ -79,13 +79,13 @@ def model_save_load(spark: SparkSession, data_dir: str, model_id: int = 1, path:
         after_margin.alias("margin_after"),
         model.prediction_of(prob_b).alias("prediction_before"),
         loaded.prediction_of(prob_a).alias("prediction_after"),
-    )
+    ).dropDuplicates([ID_COL])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual x predicted counts per model over distinct labelled rows, all four cells present."""
-    labelled = labelled_transactions(tables.card_txns(spark, data_dir))
-    scored = score_with_models(labelled, load_fixed_models(spark, data_dir), keep=[LABEL])
+    labelled = labelled_rows(tables.card_txns(spark, data_dir))
+    scored = score_with_models(labelled, load_fixed_models(spark, data_dir), keep=[LABEL], distinct=ID_COL)
     return confusion_counts(scored, LABEL, "prediction", ["model_id"]).select(
         F.col("model_id").cast("long"), "actual", "predicted", F.col("n").cast("long")
     )
