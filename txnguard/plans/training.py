@@ -37,19 +37,24 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_transactions(tables.card_txns(spark, data_dir)).select(ID_COL, *FEATURES, LABEL).persist()
 
 
+def _labelled_keys(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Id and named columns of the labelled rows, without the features: all that splits and folds look at."""
+    return labelled_transactions(tables.card_txns(spark, data_dir)).select(ID_COL, *columns)
+
+
 def split_random(spark: SparkSession, data_dir: str, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """About 80/20 split of labelled rows by a seeded draw on txn_id."""
-    return splits.split_random(labelled(spark, data_dir), seed, test_fraction).select(ID_COL, "is_test")
+    return splits.split_random(_labelled_keys(spark, data_dir), seed, test_fraction).select(ID_COL, "is_test")
 
 
 def split_exact(spark: SparkSession, data_dir: str, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """Exactly ceil(0.2 n) test rows, chosen by seeded hash of txn_id."""
-    return splits.split_exact(labelled(spark, data_dir), seed, test_fraction).select(ID_COL, "is_test")
+    return splits.split_exact(_labelled_keys(spark, data_dir), seed, test_fraction).select(ID_COL, "is_test")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Fold per labelled row: contiguous near-equal blocks in (Time, txn_id) order within each class."""
-    return splits.stratified_folds(labelled(spark, data_dir), k).select(ID_COL, LABEL, "fold")
+    return splits.stratified_folds(_labelled_keys(spark, data_dir, LABEL, "Time"), k).select(ID_COL, LABEL, "fold")
 
 
 def _smote_output(df: DataFrame) -> DataFrame:
