@@ -185,6 +185,13 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert [r.n_dropped for r in found[:5]] == [0, 1, 0, 0, 0]
 
 
+def test_junk_does_not_raise_its_own_limit(spark):
+    clean = [f"{prose(k, 40)}." for k in range(100, 160)]
+    junk = [prose(k, 40).replace(" ", " #*#% ") for k in range(200, 238)]  # made up: 38 of 98 texts
+    found = quality.judge_quality(quality.measure(table(spark, clean + junk)).persist()).orderBy("doc_id").collect()
+    assert [r.kept for r in found] == [True] * 60 + [False] * 38
+
+
 def test_toxicity_finds_gapped_words():
     insults = ["blockhead", "numbskull"]
     texts = [(f"{prose(k, 30)} {insults[k % 2]} {prose(k + 500, 30)}", 1) for k in range(60)]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 #: Fewest texts of a group whose own quantiles are used.
 LEAST_TEXTS = 200
-#: A rate's limit: its median plus SPREAD times the distance of its quartiles, but at least the floor.
-SPREAD = 10
+#: A rate's limit: its median plus SPREAD times the distance of its lower quartile from it, but at least the floor.
+#: The upper half has no say, as junk would raise the limit once it makes up a quarter of a group.
+SPREAD = 20
 #: Counted characters and the floor of their limit for each word.
 RATES = {"n_symbols": 0.1, "n_marks": 0.3}
 #: Characters that any text may have beyond its limits, so that short texts are not judged by a few.
@@ -70,8 +71,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     def limits(table: DataFrame, name: str) -> DataFrame:
         out = {}
         for k, floor in RATES.items():
-            q = F.kll_sketch_get_quantile_double(k, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            out[f"{name}_{k}"] = F.greatest(q[1] + SPREAD * (q[2] - q[0]), F.lit(floor))
+            q = F.kll_sketch_get_quantile_double(k, F.array(F.lit(0.25), F.lit(0.5)))
+            out[f"{name}_{k}"] = F.greatest(q[1] + SPREAD * (q[1] - q[0]), F.lit(floor))
         keys = [c for c in ("lang", "source") if c in table.columns]
         return table.select(*keys, F.col("texts").alias(f"{name}_texts"), *(v.alias(k) for k, v in out.items()))
 
