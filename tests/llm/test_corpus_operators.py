@@ -181,10 +181,20 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     texts = [f"one\n{line}", f"{line.upper()}!\ntwo", None, "", f"short line\n{near}", f"short line\n{near.replace(near.split()[7], near.split()[7][:-1])}"]
     found = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in found[:5]] == [f"one\n{line}", "two", None, "", texts[4]]
-    assert found[5].text.startswith("short line") and found[0].ids == "clash"
+    assert found[5].text == "short line" and found[0].ids == "clash"
     assert [r.n_dropped for r in found[:5]] == [0, 1, 0, 0, 0]
 
 
+def dropped(spark, *lines):
+    return [r.n_dropped for r in line_dedup.drop_repeated_lines(table(spark, lines)).orderBy("doc_id").collect()]
+
+
+def test_lines_with_one_other_word_are_near_copies(spark):
+    changed = [prose(k, 10) for k in range(40, 60)]
+    other = [" ".join([*line.split()[:k % 10], "another", *line.split()[k % 10 + 1 :]]) for k, line in enumerate(changed)]
+    assert dropped(spark, *changed, *other) == [0] * 20 + [1] * 20
+
+
 def test_junk_does_not_raise_its_own_limit(spark):
     clean = [f"{prose(k, 40)}." for k in range(100, 160)]
     junk = [prose(k, 40).replace(" ", " #*#% ") for k in range(200, 238)]  # made up: 38 of 98 texts

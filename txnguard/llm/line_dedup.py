@@ -1,9 +1,12 @@
 """Removal of repeated lines across documents, near copies included, with built-in functions only.
 
-Lines are normalised (lower case, numbers as one zero, no ASCII punctuation). Equal ones are copies; for
-the others a 63-bit SimHash of their words is cut into three blocks, and two lines whose hashes
-differ in at most two bits must share a block. Candidates count as copies if their edit similarity
-is high. Of each connected group one line stays: the first by doc_id and position.
+Lines are normalised (lower case, numbers as one zero, no ASCII punctuation). Equal ones are copies. Others
+are compared if they share a rare pair of neighbouring words, and count as copies if their edit
+similarity is high. Of each connected group one line stays: the first by doc_id and position.
+
+Each line is searched by a sample of its word pairs, those with the smallest hashes, so that copies
+sample the same ones. The commonest quarter of a sample fetches nothing: lines that are alike in more
+than a quarter of it also share one of the rarer pairs.
 """
 
 from __future__ import annotations
@@ -14,71 +17,57 @@ from pyspark.sql import functions as F
 from txnguard.llm.links import link_groups
 from txnguard.llm.stored import stored
 
-#: Shorter lines are too common in clean text to count as copies.
+#: Shorter lines have no near copies: one other word makes another line.
 LEAST_WORDS = 5
-#: Lines of more words are compared for equality only: the bit counters hold no more.
-MOST_WORDS = 1_000_000
-LANES, LANE_BITS = 3, 21
-BLOCK = (1 << LANE_BITS) - 1
+#: Most word pairs of a line that are sampled, and the share of them, in percent, that fetches candidates.
+SAMPLE, RARE = 16, 75
 #: Most edits for each character of the longer line, in percent.
 EDITS = 10
 
 
-def words_of(line: Column) -> Column:
-    """Words of a line: all letters in lower case, runs of ASCII digits as 0, cut at other ASCII characters."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x00-/:-`{-\x7F]+"), "")
-
-
 def normalised(line: Column) -> Column:
-    """The words of a line, joined by single spaces."""
-    return F.array_join(words_of(line), " ")
+    """All letters in lower case, runs of ASCII digits as 0, other ASCII characters as one space."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x00-/:-`{-\x7F]+", " "))
 
 
 def line_prints(docs: DataFrame) -> DataFrame:
-    """Every line of LEAST_WORDS or more words: row, doc_id, place, key (equal for copies), size in words and simhash.
-
-    A long of each vote column counts LANES bits at once. Lines of more than MOST_WORDS words cast no votes.
-    """
+    """Every line: row, doc_id, place, key (equal for copies), length, size in words and grams, its sampled word pairs."""
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    # Only the raw length is tested here: a condition on the words would normalise every line twice.
-    lines = rows.where(F.length("line") >= 2 * LEAST_WORDS - 1).select("row", "doc_id", "place", words_of(F.col("line")).alias("words"))
-    # The key is taken before the words are spread, so that no line is hashed once for each of its words.
-    keyed = lines.select("row", "doc_id", "place", F.xxhash64("words").alias("key"), (F.size("words") <= MOST_WORDS).alias("votes"), "words")
-    # Plain explode would bring a condition on the words' number; the one null of a line without words is dropped by size.
-    tokens = keyed.select("row", "doc_id", "place", "key", "votes", F.explode_outer("words").alias("word"))
-    tokens = tokens.withColumn("hash", F.when(F.col("votes"), F.xxhash64("word")).otherwise(F.lit(0).cast("long")))
-    mask = sum(1 << (LANE_BITS * k) for k in range(LANES))
-    votes = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(mask))).alias(f"v{i}") for i in range(LANE_BITS)]
-    counted = tokens.groupBy("row", "doc_id", "place", "key").agg(F.count("*").alias("size"), *votes).where(F.col("size") >= LEAST_WORDS)
-    # Added to a lane, this sets the lane's top bit exactly if more than half of the words voted for it.
-    top = 1 << (LANE_BITS - 1)
-    counted = counted.withColumn("half", F.greatest(F.lit(top - 1) - F.floor(F.col("size") / 2), F.lit(0)) * F.lit(mask))
-    bits = F.lit(0).cast("long")
-    for i in range(LANE_BITS):
-        won = F.shiftrightunsigned(F.col(f"v{i}") + F.col("half"), LANE_BITS - 1).bitwiseAND(F.lit(mask))
-        bits = bits.bitwiseOR(F.shiftleft(won, i))
-    return counted.select("row", "doc_id", "place", "key", "size", bits.alias("simhash"))
+    lines = rows.where(F.length("line") > 0).withColumn("line", normalised(F.col("line")))
+    words = F.split("line", " ")
+    lines = lines.select("row", "doc_id", "place", F.xxhash64("line").alias("key"), F.length("line").alias("length"), words.alias("words"))
+    pairs = "transform(sequence(0, size(words) - 2), i -> xxhash64(words[i], words[i + 1]))"
+    grams = F.expr(f"IF(size(words) < {LEAST_WORDS}, array(), slice(sort_array(array_distinct({pairs})), 1, {SAMPLE}))")
+    return lines.select("row", "doc_id", "place", "key", "length", F.size("words").alias("size"), grams.cast("array<long>").alias("grams"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line: key, copies, first (its first place), size and simhash."""
+    """Each distinct line: key, copies, first (its first place), length and size."""
     first = F.min(F.struct("doc_id", "row", "place")).alias("first")
-    return lines.groupBy("key").agg(F.count("*").alias("copies"), first, F.max("size").alias("size"), F.max("simhash").alias("simhash"))
+    return lines.groupBy("key").agg(F.count("*").alias("copies"), first, F.max("length").alias("length"), F.max("size").alias("size"))
 
 
 def may_link(x: str, y: str) -> Column:
-    """At most two bits of the hashes differ, and the numbers of words are near."""
-    apart = F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash")))
-    least, most = F.least(f"{x}.size", f"{y}.size"), F.greatest(f"{x}.size", f"{y}.size")
-    return (apart <= 2) & (100 * least >= 75 * most)
+    """The lengths differ by no more than the edits allowed."""
+    least, most = F.least(f"{x}.length", f"{y}.length"), F.greatest(f"{x}.length", f"{y}.length")
+    return 100 * (most - least) <= EDITS * most
+
+
+def rare_pairs(lines: DataFrame, prints: DataFrame) -> DataFrame:
+    """The rarer sampled word pairs of each distinct line that other lines have too: bucket, node and length."""
+    once = prints.where(F.col("size") >= LEAST_WORDS).select(F.col("first.row").alias("row"), F.col("first.place").alias("place"))
+    sampled = lines.join(once, ["row", "place"], "left_semi").select(F.col("key").alias("node"), "length", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    shared = sampled.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
+    known = sampled.join(shared, "gram").groupBy("node", "length", "n").agg(F.sort_array(F.collect_set(F.struct("df", "gram"))).alias("grams"))
+    alone = F.col("n") - F.size("grams")  # pairs of this line only; they are the rarest
+    use = F.greatest(F.floor(F.col("n") * RARE / 100) + 1 - alone, F.lit(0)).cast("int")
+    return known.select(F.explode(F.slice("grams.gram", F.lit(1), use)).alias("bucket"), "node", "length")
 
 
-def near_lines(docs: DataFrame, prints: DataFrame) -> DataFrame:
+def near_lines(docs: DataFrame, lines: DataFrame, prints: DataFrame) -> DataFrame:
     """Groups of lines that are near copies: node and root, both keys."""
-    blocks = F.array(*(F.struct(F.lit(k).alias("k"), F.shiftrightunsigned("simhash", LANE_BITS * k).bitwiseAND(F.lit(BLOCK)).alias("b")) for k in range(LANES)))
-    entries = prints.where(F.col("size") <= MOST_WORDS).select(F.col("key").alias("node"), "simhash", "size", F.explode(blocks).alias("block"))
-    entries = entries.select((F.col("block.k") * (BLOCK + 1) + F.col("block.b")).alias("bucket"), "node", "simhash", "size")
-    x, y = (entries.select("bucket", F.struct("node", "simhash", "size").alias(side)) for side in "xy")
+    entries = stored(rare_pairs(lines, prints), "rare-pairs")
+    x, y = (entries.select("bucket", F.struct("node", "length").alias(side)) for side in "xy")
     other = (x["bucket"] == y["bucket"]) & (F.col("x.node") != F.col("y.node")) & may_link("x", "y")
     entries = stored(x.join(y, other, "left_semi").select("bucket", "x.*"), "near-lines")
     wanted = entries.select(F.col("node").alias("key")).distinct()
@@ -105,11 +94,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     fewer than five words stay. A document keeps its row even if no line is left; null and empty
     texts stay as they are. Rows equal in doc_id and text count as one document.
     """
-    lines = stored(line_prints(docs), "line-prints")
+    lines = stored(line_prints(docs), "line-prints").where("length > 0")
     prints = stored(distinct_lines(lines), "distinct-lines")
-    groups = near_lines(docs, prints)
+    groups = near_lines(docs, lines, prints)
     grouped = prints.join(groups, prints["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
-    kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
+    kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"), F.max("size").alias("size"))
+    kept = kept.where((F.col("copies") > 1) & (F.col("size") >= LEAST_WORDS))
     kept = grouped.select("key", "root").join(kept, "root").select("key", "kept")
     copies = lines.select("row", "place", "key").join(kept, "key")
     copies = copies.where((F.col("row") != F.col("kept.row")) | (F.col("place") != F.col("kept.place")))
