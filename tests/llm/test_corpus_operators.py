@@ -195,6 +195,12 @@ def test_lines_with_one_other_word_are_near_copies(spark):
     assert dropped(spark, *changed, *other) == [0] * 20 + [1] * 20
 
 
+def test_lines_are_equal_but_for_typographic_marks(spark):
+    plain = "he said wait and see - then left us all"
+    chinese = "版权所有未经许可不得转载"
+    assert dropped(spark, plain, "“He” said: ‘wait’ and… ¿see? — then «left» us all", chinese, f"{chinese}。") == [0, 1, 0, 1]
+
+
 def test_junk_does_not_raise_its_own_limit(spark):
     clean = [f"{prose(k, 40)}." for k in range(100, 160)]
     junk = [prose(k, 40).replace(" ", " #*#% ") for k in range(200, 238)]  # made up: 38 of 98 texts

@@ -1,6 +1,6 @@
 """Removal of repeated lines across documents, near copies included, with built-in functions only.
 
-Lines are normalised (lower case, numbers as one zero, no ASCII punctuation). Equal ones are copies. Others
+Lines are normalised (lower case, numbers as one zero, no punctuation). Equal ones are copies. Others
 are compared if they share a rare pair of neighbouring words, and count as copies if their edit
 similarity is high. Of each connected group one line stays: the first by doc_id and position.
 
@@ -23,18 +23,20 @@ LEAST_WORDS = 5
 SAMPLE, RARE = 16, 75
 #: Most edits for each character of the longer line, in percent.
 EDITS = 10
+#: A character of a script that is written without spaces, with its marks; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 
 
 def normalised(line: Column) -> Column:
-    """All letters in lower case, runs of ASCII digits as 0, other ASCII characters as one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x00-/:-`{-\x7F]+", " "))
+    """Letters in lower case, numbers as 0, and one space for whatever stands between them."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}+", "0"), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def line_prints(docs: DataFrame) -> DataFrame:
     """Every line: row, doc_id, place, key (equal for copies), length, size in words and grams, its sampled word pairs."""
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = rows.where(F.length("line") > 0).withColumn("line", normalised(F.col("line")))
-    words = F.split("line", " ")
+    words = F.split(F.trim(F.regexp_replace("line", UNSPACED, " $1 ")), " +")
     lines = lines.select("row", "doc_id", "place", F.xxhash64("line").alias("key"), F.length("line").alias("length"), words.alias("words"))
     pairs = "transform(sequence(0, size(words) - 2), i -> xxhash64(words[i], words[i + 1]))"
     grams = F.expr(f"IF(size(words) < {LEAST_WORDS}, array(), slice(sort_array(array_distinct({pairs})), 1, {SAMPLE}))")
