@@ -201,6 +201,11 @@ def test_lines_are_equal_but_for_typographic_marks(spark):
     assert dropped(spark, plain, "“He” said: ‘wait’ and… ¿see? — then «left» us all", chinese, f"{chinese}。") == [0, 1, 0, 1]
 
 
+def test_lines_may_differ_in_fifteen_percent(spark):
+    line = prose(61, 12)
+    assert dropped(spark, line, line.replace(line.split()[3], "é" * 10)) == [0, 1]
+
+
 def test_junk_does_not_raise_its_own_limit(spark):
     clean = [f"{prose(k, 40)}." for k in range(100, 160)]
     junk = [prose(k, 40).replace(" ", " #*#% ") for k in range(200, 238)]  # made up: 38 of 98 texts

@@ -22,7 +22,7 @@ LEAST_WORDS = 5
 #: Most word pairs of a line that are sampled, and the share of them, in percent, that fetches candidates.
 SAMPLE, RARE = 16, 75
 #: Most edits for each character of the longer line, in percent.
-EDITS = 10
+EDITS = 15
 #: A character of a script that is written without spaces, with its marks; each counts as a word.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 
