@@ -206,6 +206,10 @@ def test_lines_may_differ_in_fifteen_percent(spark):
     assert dropped(spark, line, line.replace(line.split()[3], "é" * 10)) == [0, 1]
 
 
+def test_short_lines_go_only_as_boilerplate(spark):
+    assert dropped(spark, *["Accept all cookies"] * 20, "Thank you", "Thank you") == [0] + [1] * 19 + [0, 0]
+
+
 def test_junk_does_not_raise_its_own_limit(spark):
     clean = [f"{prose(k, 40)}." for k in range(100, 160)]
     junk = [prose(k, 40).replace(" ", " #*#% ") for k in range(200, 238)]  # made up: 38 of 98 texts

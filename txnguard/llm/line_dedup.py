@@ -19,6 +19,8 @@ from txnguard.llm.stored import stored
 
 #: Shorter lines have no near copies: one other word makes another line.
 LEAST_WORDS = 5
+#: Copies from which on a shorter line counts as boilerplate.
+SHORT_COPIES = 20
 #: Most word pairs of a line that are sampled, and the share of them, in percent, that fetches candidates.
 SAMPLE, RARE = 16, 75
 #: Most edits for each character of the longer line, in percent.
@@ -93,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents with repeated lines taken out of ``text``, and ``n_dropped``, the number taken out.
 
     ``docs`` needs doc_id and text; other columns pass through (``n_dropped`` is replaced). Lines of
-    fewer than five words stay. A document keeps its row even if no line is left; null and empty
+    fewer than five words go only as exact copies of a line that stands SHORT_COPIES times or more. A document keeps its row even if no line is left; null and empty
     texts stay as they are. Rows equal in doc_id and text count as one document.
     """
     lines = stored(line_prints(docs), "line-prints").where("length > 0")
@@ -101,7 +103,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     groups = near_lines(docs, lines, prints)
     grouped = prints.join(groups, prints["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"), F.max("size").alias("size"))
-    kept = kept.where((F.col("copies") > 1) & (F.col("size") >= LEAST_WORDS))
+    kept = kept.where((F.col("copies") > 1) & ((F.col("size") >= LEAST_WORDS) | (F.col("copies") >= SHORT_COPIES)))
     kept = grouped.select("key", "root").join(kept, "root").select("key", "kept")
     copies = lines.select("row", "place", "key").join(kept, "key")
     copies = copies.where((F.col("row") != F.col("kept.row")) | (F.col("place") != F.col("kept.place")))
