@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import bpe, decontaminate, line_dedup, ngram_join, quality, secret_ledger, token_files, toxicity, url_rules
+from txnguard.llm import (
+    alignment,
+    bpe,
+    byte_bpe,
+    decontaminate,
+    line_dedup,
+    ngram_join,
+    quality,
+    secret_ledger,
+    token_files,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from txnguard.llm.stored import stored
 from txnguard.session import fresh_path
 from txnguard.sources.tables import read_table
@@ -21,7 +34,11 @@ END_OF_DOCUMENT = 1
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Content of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    return tokenizer_file(name, folder).decode()
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -101,3 +118,33 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = toxicity.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the four leading components.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    white = whitening.whiten(rows)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again: the count and digests of both."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = byte_bpe.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken").decode())
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual these links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    counted = alignment.count_links(stored(alignment.link_tokens(docs, *files), "linked-tokens"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
