@@ -30,6 +30,9 @@ SHINGLE = 5
 #: Least similarity: size of the intersection in hundredths of the union.
 PERCENT = 75
 GRAM_BITS = 48
+#: N-grams that a task counts at once, and bytes of text that it cuts into them.
+RANGE_GRAMS = 1_500_000
+SLICE_BYTES = 8 << 20
 #: Ranges of the hash in which the suffix filter counts.
 RANGES = 16
 
@@ -55,7 +58,7 @@ def profile(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and ``set_key``, which documents with equal sets share (null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, size=SLICE_BYTES):
             _, offsets, keys = gram_sets(batch.column("text"))
             sizes = np.diff(offsets)
             columns = [batch.column("doc_id"), pa.array(sizes), pa.array(keys, mask=sizes == 0)]
@@ -75,13 +78,16 @@ def whole(low: bytes, high: bytes, kinds: tuple) -> np.ndarray:
     return np.frombuffer(high, kinds[1]).astype(np.int64) << bits | np.frombuffer(low, kinds[0])
 
 
-def shared_grams(docs: DataFrame) -> DataFrame:
-    """N-grams that occur in two or more different sets: set_key, n_shingles, df (number of sets) and gram."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shared_grams(docs: DataFrame, n_grams: int) -> DataFrame:
+    """N-grams that occur in two or more different sets: set_key, n_shingles, df (number of sets) and gram.
+
+    There are as many ranges as keep each near RANGE_GRAMS of the ``n_grams`` in all documents.
+    """
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_grams // RANGE_GRAMS))
     names = ["gram_low", "gram_high", "owner_low", "owner_high"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, size=SLICE_BYTES):
             grams, offsets, keys = gram_sets(batch.column("text"))
             sizes = np.diff(offsets)
             _, first = np.unique(keys, return_index=True)  # copies within the slice go once
@@ -162,7 +168,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     profiles = stored(profile(docs), "gram-profiles")
     sets = profiles.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    shared = shared_grams(docs).groupBy("set_key", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+    n_grams = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = shared_grams(docs, n_grams).groupBy("set_key", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
     shared = shared.where(100 * F.size("grams") >= PERCENT * F.col("n_shingles"))
     inner = sets.join(shared, "set_key").select(
         "node", F.col("n_shingles").alias("size"), F.col("grams.gram").alias("grams")

@@ -18,7 +18,6 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +34,9 @@ from txnguard.llm import words
 from txnguard.llm.bpe import encode_words
 
 FRAME_IDS = 1 << 20
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 800_000
+BLOCK_WORDS = 20_000
+#: Bytes of text encoded, or of ids read, at once, unless one document has more.
+SLICE_BYTES = 8 << 20
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -45,13 +45,12 @@ MANIFEST_SCHEMA = "file string, part int, n_docs long, n_tokens long"
 
 
 class LibraryEncoder:
-    """The tokenizers library with a memory of the words it has encoded."""
+    """The tokenizers library, called with a block of words at a time, as its results are many times their size."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     @lru_cache(1)
@@ -59,15 +58,9 @@ class LibraryEncoder:
         """A Python worker keeps the encoder for its next task."""
         return cls(tokenizer_json)
 
-    def encode(self, distinct: list[str]) -> list[tuple[int, ...]]:
-        new = [word for word in distinct if word not in self.remembered]
-        encoded = [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        fresh = dict(zip(new, encoded, strict=True))
-        out = [fresh[word] if word in fresh else self.remembered[word] for word in distinct]
-        if len(self.remembered) + len(fresh) > REMEMBERED_WORDS:
-            self.remembered.clear()
-        self.remembered.update(islice(fresh.items(), REMEMBERED_WORDS))
-        return out
+    def encode(self, distinct: list[str]) -> list[list[int]]:
+        blocks = (distinct[k : k + BLOCK_WORDS] for k in range(0, len(distinct), BLOCK_WORDS))
+        return [e.ids for block in blocks for e in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)]
 
 
 class TokenFileWriter:
@@ -145,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = LibraryEncoder.from_json(shared.value)
         writer, n_tokens = None, 0
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, size=SLICE_BYTES):
             if writer is None:
                 store, path = fs.FileSystem.from_uri(folder)
                 part = TaskContext.get().partitionId()
@@ -190,10 +183,13 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
                     found = reader.docs.append_column("start", pa.array(starts.astype(np.int64)))
                     if wanted is not None:
                         found = found.filter(pc.is_in(found["doc_id"], wanted))
-                    for piece in found.to_batches(max_chunksize=1000):
+                    part = np.cumsum(found["n_tokens"].to_numpy()) * 4 // SLICE_BYTES
+                    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(found)]
+                    for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+                        piece = found.slice(first, last - first).combine_chunks()
                         ids = list(map(reader.ids, piece["first_frame"].to_pylist(), piece["n_tokens"].to_pylist()))
-                        columns = [piece["doc_id"], piece["start"], piece["n_tokens"], pa.array(ids, pa.binary())]
-                        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids"])
+                        piece = piece.select(["doc_id", "start", "n_tokens"]).append_column("ids", pa.array(ids, pa.binary()))
+                        yield from piece.to_batches()
 
     spread = files.select("file", "before").repartition(spark.sparkContext.defaultParallelism * 4, "file")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
