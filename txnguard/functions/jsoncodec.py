@@ -41,7 +41,7 @@ def message_text(value: Column) -> Column:
 
 
 # Passing an option keeps Catalyst from splitting one struct parse into one parse per accessed field.
-PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_typed(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
@@ -52,9 +52,4 @@ def parse_map(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", PARSE_OPTIONS)
 
 
-def is_object_text(text: Column) -> Column:
-    """True when the text parses as exactly one JSON object ending the text."""
-    return parse_map(text).isNotNull() & F.rtrim(text).endswith("}")
-
-
 __all__ = ["encode_row", "encode_binary", "message_text", "parse_typed", "parse_map", "ID_COL", "LABEL"]

@@ -4,9 +4,8 @@
 order is cut into value ranges instead: approximate quantiles of the first order
 column give bucket bounds, ``Bucketizer`` (a JVM binary search) assigns each row
 its range, a window runs inside each (group, bucket), and the totals of earlier
-buckets are added from a small offsets table. That table has one row per
-(group, bucket), so its size is bounded by groups x buckets and is checked before
-it is broadcast.
+buckets are added from an offsets table with one row per (group, bucket), which
+is joined like any other table, so there may be any number of groups.
 """
 
 from __future__ import annotations
@@ -68,14 +67,13 @@ def running_totals(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *group_cols, "_bucket", *[F.coalesce(F.sum("_t_" + c).over(before), F.lit(0)).alias("_o_" + c) for c in sum_cols]
-    ).persist()
-    n_offsets = offsets.count()
-    if n_offsets > MAX_OFFSET_ROWS:
-        raise ValueError(f"{n_offsets} (group, range) pairs: too many groups for a running total")
+        *[F.col(c).alias("_g_" + c) for c in [*group_cols, "_bucket"]],
+        *[F.coalesce(F.sum("_t_" + c).over(before), F.lit(0)).alias("_o_" + c) for c in sum_cols]
+    )
+    same = [F.col(c).eqNullSafe(F.col("_g_" + c)) for c in [*group_cols, "_bucket"]]
     w = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(*frame)
     local = bucketed.select("*", *[F.sum(c).over(w).alias("_l_" + c) for c in sum_cols])
-    joined = local.join(F.broadcast(offsets), on=[*group_cols, "_bucket"])
+    joined = local.join(offsets, same)
     return joined.select(
         *df.columns, *[(F.col("_l_" + c) + F.col("_o_" + c)).alias(prefix + c) for c in sum_cols]
     )

@@ -24,7 +24,7 @@ _INF = float("inf")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """partition, offset, timestamp, value, text and the two parses (``_typed``, ``_keys``)."""
+    """partition, offset, timestamp, value, text, the two parses (``_typed``, ``_keys``) and ``_one_object``."""
     text = message_text(F.col("value"))
     return messages.select(
         "partition", "offset", "timestamp", "value", text.alias("text"),
@@ -32,7 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp", "value", "text",
         parse_typed(F.col("text"), MESSAGE_SCHEMA).alias("_typed"),
         parse_map(F.col("text")).alias("_keys"),
-    )
+    ).withColumn("_one_object", is_one_object())
 
 
 def is_one_object() -> Column:
@@ -67,8 +67,7 @@ def _field(name: str, dtype: T.DataType) -> Column:
         non_finite = F.isnan(v) | (F.abs(v) == F.lit(_INF))
         from_string = ~F.col("_keys").getItem(name).startswith('"')
         v = F.when(non_finite & from_string, F.lit(None).cast("double")).otherwise(v)
-    one_object = is_one_object()
-    return F.when(one_object, v).cast(dtype).alias(name)
+    return F.when(F.col("_one_object"), v).cast(dtype).alias(name)
 
 
 def classify_parsed(parsed: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -79,9 +78,9 @@ def classify_parsed(parsed: DataFrame, features: Sequence[str] = FEATURES) -> Da
     holding null, a string or a non-finite number).
     """
     fields = [_field(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
-    decoded = parsed.select("partition", "offset", "timestamp", "value", "text", "_keys", *fields)
+    decoded = parsed.select("partition", "offset", "timestamp", "value", "text", "_keys", "_one_object", *fields)
     utf8_ok = F.is_valid_utf8(F.col("value").cast("string"))
-    one_object = is_one_object()
+    one_object = F.col("_one_object")
     missing = reduce(lambda a, b: a | b, [~F.map_contains_key(F.col("_keys"), F.lit(f)) for f in features])
     bad = reduce(lambda a, b: a | b, [~_finite(F.col(f)) for f in features])
     reason = (

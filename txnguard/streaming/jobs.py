@@ -11,6 +11,7 @@ from txnguard.plans.scoring_jobs import load_fixed_model
 from txnguard.session import fresh_path
 from txnguard.sources.tables import table_path
 from txnguard.streaming.decode import decode_messages
+from txnguard.streaming.monitor import read_alert_monitor, run_alert_monitor
 from txnguard.streaming.scoring import (StreamOutputs, read_quarantine, read_stream_alerts, run_stream_scoring)
 from txnguard.streaming.topics import read_topic_stream
 
@@ -66,6 +67,14 @@ def stream_quarantine(spark: SparkSession, data_dir: str, model_id: int = 1) ->
     return read_quarantine(spark, outputs.quarantine)
 
 
+def stream_alert_monitor(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """Messages, unusable messages, alerts and alert rate for each hour of the topic, kept up while it is read."""
+    root = fresh_path(spark, "streams", "monitor")
+    source = read_topic_stream(spark, folder=topic_folder(data_dir))
+    run_alert_monitor(spark, source, load_fixed_model(spark, data_dir, model_id), f"{root}/hours", f"{root}/checkpoint")
+    return read_alert_monitor(spark, f"{root}/hours")
+
+
 def train_then_stream_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Train recipe 1 on the history, save it, then stream-score every valid message with the loaded model.
 
@@ -84,8 +93,9 @@ def train_then_stream_score(spark: SparkSession, data_dir: str, seed: int = 42)
 
 
 # ---- reference SQL (DuckDB) for stream scoring with model 1 --------------------------------------
-def _stream_alerts_sql(model_id: int = 1) -> str:
-    from txnguard.functions.sqltext import FEATURE_LIST, is_nan, q
+def valid_messages_cte(name: str = "valid") -> str:
+    """Common table expressions that end in ``name``: the fields of every valid message."""
+    from txnguard.functions.sqltext import is_nan, q
     from txnguard.schema import FEATURES as _F
 
     number = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
@@ -93,8 +103,7 @@ def _stream_alerts_sql(model_id: int = 1) -> str:
         f"CASE WHEN json_type(t, '$.{f}') IN {number} THEN json_extract(t, '$.{f}')::DOUBLE END AS {q(f)}" for f in _F
     )
     present = " AND ".join(f"{q(f)} IS NOT NULL AND NOT {is_nan(q(f))} AND NOT isinf({q(f)})" for f in _F)
-    return f"""
-WITH msgs AS (SELECT "partition", "offset", decode(value) AS t FROM txn_messages WHERE value IS NOT NULL),
+    return f"""msgs AS (SELECT "partition", "offset", decode(value) AS t FROM txn_messages WHERE value IS NOT NULL),
 objs AS (SELECT * FROM msgs WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
 typed AS (
   SELECT "partition", "offset",
@@ -102,7 +111,14 @@ typed AS (
     {fields}
   FROM objs
 ),
-valid AS (SELECT * FROM typed WHERE {present}),
+{name} AS (SELECT * FROM typed WHERE {present})"""
+
+
+def _stream_alerts_sql(model_id: int = 1) -> str:
+    from txnguard.functions.sqltext import FEATURE_LIST
+
+    return f"""
+WITH {valid_messages_cte()},
 terms AS (SELECT DISTINCT model_id, position, feature, weight, center, scale FROM model_terms WHERE model_id = {model_id}),
 long_rows AS (UNPIVOT (SELECT "partition", "offset", {FEATURE_LIST} FROM valid) ON {FEATURE_LIST} INTO NAME feature VALUE x),
 margins AS (

@@ -29,7 +29,7 @@ class StreamOutputs:
     checkpoint: str
 
 
-def _write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str) -> None:
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(path)
@@ -73,8 +73,8 @@ def run_stream_scoring(
         cached = batch.persist()
         classified = classify_parsed(cached).persist()
         out = score_batch(model, classified, alerts_only)
-        _write_once(out, alerts_path)
-        _write_once(quarantine_batch(classified), quarantine_path)
+        write_once(out, alerts_path)
+        write_once(quarantine_batch(classified), quarantine_path)
         if console:
             out.show(truncate=False)
         classified.unpersist()
