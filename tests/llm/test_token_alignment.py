@@ -89,7 +89,7 @@ def plain_groups(pair, text):
 
 def test_alignment_equals_a_plain_merge(pair):
     texts = [*mixed(4, 800), None, "", " ", "a " * 3000, "word"]
-    groups = pair.align(pa.array(texts))
+    groups = pair.align(pa.array(["before", *texts, "after"]).slice(1, len(texts)))
     digests = groups.digests(len(pair.a_bytes))
     for i, text in enumerate(texts):
         own = [

@@ -132,7 +132,7 @@ class TokenizerPair:
 
         A null or empty text, and one that either tokenizer does not give back byte for byte, has none.
         """
-        texts = pc.if_else(pc.equal(texts, ""), None, texts)
+        texts = pc.replace_with_mask(texts, pc.equal(texts, ""), pa.scalar(None, texts.type))
         chunks = space_chunks(pc.binary_join_element_wise(" ", texts, ""))
         distinct = chunks.distinct.to_pylist()
         sides, same = [], np.ones(len(distinct), bool)
