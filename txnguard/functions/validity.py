@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column
@@ -11,25 +10,17 @@ from pyspark.sql import functions as F
 from txnguard.schema import FEATURES, LABEL
 
 
-def _all(cols: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a & b, cols)
-
-
-def _any(cols: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols)
-
-
 def any_null(features: Sequence[str] = FEATURES) -> Column:
-    return _any([F.col(f).isNull() for f in features])
+    return F.expr(" OR ".join(f"`{f}` IS NULL" for f in features))
 
 
 def any_nan(features: Sequence[str] = FEATURES) -> Column:
-    return _any([F.isnan(F.col(f)) for f in features])
+    return F.expr(" OR ".join(f"isnan(`{f}`)" for f in features))
 
 
 def features_valid(features: Sequence[str] = FEATURES) -> Column:
     """True when every feature is present and not NaN."""
-    return _all([F.col(f).isNotNull() & ~F.isnan(F.col(f)) for f in features])
+    return F.expr(" AND ".join(f"`{f}` IS NOT NULL AND NOT isnan(`{f}`)" for f in features))
 
 
 def label_valid(label: str = LABEL) -> Column:

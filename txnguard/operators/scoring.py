@@ -51,20 +51,15 @@ class LinearRiskModel:
             raise ValueError("feature names must be unique")
 
     # ---- expressions -------------------------------------------------
-    def standardised(self, j: int) -> Column:
-        s = self.scales[j]
-        if s == 0.0:
-            return F.lit(0.0)
-        return (F.col(self.features[j]) - F.lit(float(self.centers[j]))) / F.lit(float(s))
+    def contribution_sql(self, j: int) -> str:
+        """weight * z of one feature; the text of a double reads back as the same double."""
+        weight, center, scale = (f"double('{float(v)!r}')" for v in (self.weights[j], self.centers[j], self.scales[j]))
+        return f"{weight} * ((`{self.features[j]}` - {center}) / {scale})" if self.scales[j] else "double('0')"
 
     def margin_col(self) -> Column:
         """intercept + sum(weight * z), summed in feature order."""
-        expr = F.lit(float(self.intercept))
-        for j in range(len(self.features)):
-            if self.scales[j] == 0.0:
-                continue
-            expr = expr + F.lit(float(self.weights[j])) * self.standardised(j)
-        return expr
+        terms = [self.contribution_sql(j) for j in range(len(self.features)) if self.scales[j]]
+        return F.expr(" + ".join([f"double('{float(self.intercept)!r}')", *terms]))
 
     @staticmethod
     def probability_of(margin: Column) -> Column:

@@ -70,12 +70,10 @@ def alert_reasons(spark: SparkSession, data_dir: str, model_id: int = 1, k: int
     model = load_fixed_model(spark, data_dir, model_id)
     flagged = valid_rows(tables.card_txns(spark, data_dir)).filter(
         LinearRiskModel.probability_of(model.margin_col()) > F.lit(float(model.threshold)))
-    terms = [
-        F.struct((-F.lit(float(w)) * model.standardised(j)).alias("falling"), F.lit(j).alias("position"),
-                 F.lit(f).alias("feature"), F.col(f).alias("value"), (F.lit(float(w)) * model.standardised(j)).alias("contribution"))
-        for j, (f, w) in enumerate(zip(model.features, model.weights))
-    ]
-    ranked = flagged.select(ID_COL, F.slice(F.sort_array(F.array(*terms)), 1, k).alias("terms")).dropDuplicates([ID_COL])
+    terms = ", ".join(
+        f"struct(-({model.contribution_sql(j)}) AS falling, {j} AS position, '{f}' AS feature, `{f}` AS value, "
+        f"{model.contribution_sql(j)} AS contribution)" for j, f in enumerate(model.features))
+    ranked = flagged.selectExpr(ID_COL, f"slice(sort_array(array({terms})), 1, {int(k)}) AS terms").dropDuplicates([ID_COL])
     return ranked.select(ID_COL, F.posexplode("terms").alias("place", "term")).select(
         ID_COL, (F.col("place") + 1).alias("reason"), "term.feature", "term.value", "term.contribution")
 

@@ -83,12 +83,15 @@ def model_save_load(spark: SparkSession, data_dir: str, model_id: int = 1, path:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual x predicted counts per model over distinct labelled rows, all four cells present."""
+    """Actual x predicted counts per model over distinct labelled rows, all four cells present even without such rows."""
+    models = load_fixed_models(spark, data_dir)
     labelled = labelled_rows(tables.card_txns(spark, data_dir))
-    scored = score_with_models(labelled, load_fixed_models(spark, data_dir), keep=[LABEL], distinct=ID_COL)
-    return confusion_counts(scored, LABEL, "prediction", ["model_id"]).select(
-        F.col("model_id").cast("long"), "actual", "predicted", F.col("n").cast("long")
-    )
+    scored = score_with_models(labelled, models, keep=[LABEL], distinct=ID_COL)
+    cells = spark.createDataFrame([(m.model_id, a, p) for m in models for a in (0.0, 1.0) for p in (0.0, 1.0)],
+                                  "model_id long, actual double, predicted double")
+    counts = confusion_counts(scored, LABEL, "prediction", ["model_id"])
+    return cells.join(counts, ["model_id", "actual", "predicted"], "left").select(
+        "model_id", "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_id: int = 1, export_path: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ once per field instead of once.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,6 @@ from pyspark.sql import types as T
 from txnguard.functions.jsoncodec import message_text, parse_map, parse_typed
 from txnguard.schema import FEATURES, MESSAGE_SCHEMA
 
-_INF = float("inf")
-
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp, value, text, the two parses (``_typed``, ``_keys``) and ``_one_object``."""
@@ -55,19 +52,17 @@ def is_one_object() -> Column:
     return F.col("_keys").isNotNull() & bare.rlike(r"\}[ \t\r\n]*\z") & single
 
 
-def _finite(v: Column) -> Column:
-    return F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(_INF)), F.lit(False))
-
+def _field(name: str, dtype: T.DataType) -> str:
+    """SQL of one decoded field.
 
-def _field(name: str, dtype: T.DataType) -> Column:
-    v = F.col("_typed").getField(name)
+    Spark's double reader also accepts the strings "NaN" / "Infinity"; in the key map a bare non-finite number is
+    rendered with quotes and a string without, which tells them apart.
+    """
+    value = f"_typed.`{name}`"
     if isinstance(dtype, T.DoubleType):
-        # Spark's double reader also accepts the strings "NaN" / "Infinity"; in the key map a bare
-        # non-finite number is rendered with quotes and a string without, which tells them apart.
-        non_finite = F.isnan(v) | (F.abs(v) == F.lit(_INF))
-        from_string = ~F.col("_keys").getItem(name).startswith('"')
-        v = F.when(non_finite & from_string, F.lit(None).cast("double")).otherwise(v)
-    return F.when(F.col("_one_object"), v).cast(dtype).alias(name)
+        from_string = f"(isnan({value}) OR abs({value}) = double('inf')) AND NOT startswith(_keys['{name}'], '\"')"
+        value = f"IF({from_string}, NULL, {value})"
+    return f"IF(_one_object, {value}, NULL) AS `{name}`"
 
 
 def classify_parsed(parsed: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -75,27 +70,20 @@ def classify_parsed(parsed: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
     'null_value', 'malformed' (not UTF-8 text of exactly one JSON object),
     'missing_key' (a feature key absent, exact case) or 'bad_value' (a feature
-    holding null, a string or a non-finite number).
+    holding null, a string or a non-finite number). The conditions are SQL text, since a stream builds
+    them again for every batch and one call for each operator would take longer than a batch's rows.
     """
     fields = [_field(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
-    decoded = parsed.select("partition", "offset", "timestamp", "value", "text", "_keys", "_one_object", *fields)
-    utf8_ok = F.is_valid_utf8(F.col("value").cast("string"))
-    one_object = F.col("_one_object")
-    missing = reduce(lambda a, b: a | b, [~F.map_contains_key(F.col("_keys"), F.lit(f)) for f in features])
-    bad = reduce(lambda a, b: a | b, [~_finite(F.col(f)) for f in features])
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~utf8_ok | ~one_object, F.lit("malformed"))
-        .when(missing, F.lit("missing_key"))
-        .when(bad, F.lit("bad_value"))
-    )
+    decoded = parsed.selectExpr("partition", "offset", "timestamp", "value", "text", "_keys", "_one_object", *fields)
+    finite = " AND ".join(f"coalesce(NOT isnan(`{f}`) AND abs(`{f}`) <> double('inf'), false)" for f in features)
+    names = ", ".join(f"'{f}'" for f in features)
+    well_formed = "is_valid_utf8(CAST(value AS STRING)) AND _one_object"
     # Every feature finite implies every key present, so validity needs no key-map lookups.
-    valid = F.col("value").isNotNull() & utf8_ok & one_object & reduce(
-        lambda a, b: a & b, [_finite(F.col(f)) for f in features])
-    return decoded.select(
-        "partition", "offset", "timestamp", "text", *[f.name for f in MESSAGE_SCHEMA.fields],
-        valid.alias("valid"), F.when(~valid, reason).alias("reason"),
-    )
+    valid = f"(value IS NOT NULL AND {well_formed} AND {finite})"
+    reason = (f"CASE WHEN {valid} THEN NULL WHEN value IS NULL THEN 'null_value' WHEN NOT ({well_formed}) THEN 'malformed' "
+              f"WHEN exists(array({names}), f -> NOT map_contains_key(_keys, f)) THEN 'missing_key' ELSE 'bad_value' END")
+    return decoded.selectExpr("partition", "offset", "timestamp", "text", *[f"`{f.name}`" for f in MESSAGE_SCHEMA.fields],
+                              f"{valid} AS valid", f"{reason} AS reason")
 
 
 def classify_messages(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -106,4 +94,4 @@ def classify_messages(messages: DataFrame, features: Sequence[str] = FEATURES) -
 def decode_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, txn_id, the 30 features and Class, decoded against the fixed schema."""
     fields = [_field(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
-    return parse_messages(messages).select("partition", "offset", *fields)
+    return parse_messages(messages).selectExpr("partition", "offset", *fields)
