@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,19 @@ def test_exact_percentile_matches_numpy(spark):
         assert v == pytest.approx(float(np.percentile(values, p * 100)))
 
 
+def test_percentiles_of_many_values_and_of_one_hot_value(spark):
+    rng = np.random.default_rng(3)
+    spread = rng.normal(size=60_000)
+    for values in (spread, np.where(spread > -1, 2.5, spread), np.where(spread > 1.6, np.inf, -np.inf)):
+        df = spark.createDataFrame(pd.DataFrame({"x": values}))
+        got = ordering.exact_percentiles(df, "x", [0.0, 0.31, 0.9, 1.0])
+        ordered = np.sort(values)
+        for p, v in got.items():
+            position = p * (len(values) - 1)
+            low, high = ordered[math.floor(position)], ordered[math.ceil(position)]
+            assert v == (low if low == high else pytest.approx(low + (high - low) * (position % 1), abs=1e-12))
+
+
 def test_percentile_cut_flags_expected_count(spark):
     n = 1000
     df = spark.createDataFrame([(i, float(i) * 0.37) for i in range(n)], "txn_id long, s double")

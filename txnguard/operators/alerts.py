@@ -35,7 +35,8 @@ def write_alert_table(spark: SparkSession, model: LinearRiskModel, txns: DataFra
     """Score, then replace the alert table at ``path``; returns scanned and excluded row counts.
 
     The counts are observed during the write itself (``DataFrame.observe``), so
-    no second pass over the input is needed.
+    no second pass over the input is needed. They are also added to the table's
+    log of runs, which ``read_runs`` reads.
     """
     require_columns(model, txns)
     obs = Observation("batch_score")
@@ -47,7 +48,20 @@ def write_alert_table(spark: SparkSession, model: LinearRiskModel, txns: DataFra
     )
     flagged_alerts(model, observed).write.mode("overwrite").parquet(path)
     metrics = obs.get
-    return {"rows": int(metrics.get("rows") or 0), "excluded": int(metrics.get("excluded") or 0)}
+    counts = {"rows": int(metrics.get("rows") or 0), "excluded": int(metrics.get("excluded") or 0)}
+    run = spark.range(1).select(F.current_timestamp().alias("scored_at"), *(F.lit(n).cast("long").alias(k) for k, n in counts.items()))
+    run.write.mode("append").parquet(runs_path(path))
+    return counts
+
+
+def runs_path(path: str) -> str:
+    """Where the runs that wrote the alert table at ``path`` are logged."""
+    return path.rstrip("/") + "_runs"
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Each run that wrote the alert table at ``path``: when, rows read, and rows excluded for a null or NaN feature."""
+    return spark.read.schema("scored_at timestamp, rows long, excluded long").parquet(runs_path(path))
 
 
 def read_alert_table(spark: SparkSession, path: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 4_000_000
 MAX_BUCKETS = 100_000
 MAX_OFFSET_ROWS = 2_000_000
+# A percentile sketch misses the asked rank by at most one in SKETCH_ACCURACY rows.
+SKETCH_ACCURACY = 10_000
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
@@ -150,23 +152,36 @@ def order_statistics(df: DataFrame, col: str, ranks: Sequence[int]) -> dict[int,
     return out
 
 
+def selected_ranks(df: DataFrame, col: str, ranks: Sequence[int], n: int) -> dict[int, float]:
+    """Values at neighbouring 0-based ``ranks`` of n non-null values, without ordering all of them.
+
+    A sketch gives two values that enclose the ranks. Values below the lower one become one group,
+    those above the upper one are left out, and only the band between them is ordered. Should the
+    sketch have missed a rank, all values are ordered instead.
+    """
+    slack = 2 / SKETCH_ACCURACY
+    probs = [max(0.0, min(ranks) / n - slack), min(1.0, (max(ranks) + 1) / n + slack)]
+    low, high = df.agg(F.percentile_approx(col, probs, SKETCH_ACCURACY).alias("band")).first()["band"]
+    below = F.col(col) < F.lit(low)
+    band = df.filter(F.col(col) <= F.lit(high)).select(F.when(below, F.lit(-math.inf)).otherwise(F.col(col)).alias(col))
+    found = order_statistics(band, col, ranks)
+    if all(r in found and (found[r] > -math.inf or low == -math.inf) for r in ranks):
+        return found
+    return order_statistics(df, col, ranks)
+
+
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], n: int | None = None) -> dict[float, float]:
     """Percentiles interpolated linearly at 0-based position p*(n-1), as numpy's default does."""
     if n is None:
         n = df.filter(F.col(col).isNotNull()).count()
     if n == 0:
         return {p: math.nan for p in probs}
-    ranks = set()
-    positions = {}
+    out = {}
     for p in probs:
         pos = p * (n - 1)
         lo = math.floor(pos)
         hi = min(lo + 1, n - 1)
-        positions[p] = (pos, lo, hi)
-        ranks.update((lo, hi))
-    stats = order_statistics(df, col, sorted(ranks))
-    out = {}
-    for p, (pos, lo, hi) in positions.items():
+        stats = selected_ranks(df, col, [lo, hi], n)
         v_lo, v_hi = stats[lo], stats[hi]
-        out[p] = v_lo + (v_hi - v_lo) * (pos - lo) if hi != lo else v_lo
+        out[p] = v_lo + (v_hi - v_lo) * (pos - lo) if v_hi != v_lo else v_lo
     return out

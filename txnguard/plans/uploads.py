@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnguard.operators.ordering import running_totals
 from txnguard.operators.scoring import LinearRiskModel
 from txnguard.plans.scoring_jobs import load_fixed_model
 from txnguard.session import fresh_path, work_path
@@ -49,22 +50,24 @@ def publish_upload(spark: SparkSession, data_dir: str, upload_id: int | None = N
                    topic_dir: str | None = None) -> DataFrame:
     """Publish each non-blank data line of an upload (every upload when none is named) as a JSON message.
 
-    In the topic folder, partition 0 holds one upload's lines with offset =
-    line number, the order the upload flow sends them in.
+    The topic folder has one partition. Uploads follow each other in it by id, each in line order,
+    and a single upload's offsets are its line numbers.
     """
     lines = tables.upload_lines(spark, data_dir)
     if upload_id is not None:
         lines = lines.filter(F.col("upload_id") == F.lit(int(upload_id)))
-    messages = up.upload_messages(lines)
+    sizes = lines.groupBy("upload_id").agg(F.max("line_no").cast("long").alias("size"))
+    starts = running_totals(sizes, ["upload_id"], ["size"]).select("upload_id", (F.col("cum_size") - F.col("size")).alias("start"))
+    messages = up.upload_messages(lines).join(starts, "upload_id")
     target = topic_dir or fresh_path(spark, "topics", "uploads")
     (messages.select(
         F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit("card-payments").alias("topic"), F.lit(0).alias("partition"),
-        F.col("line_no").cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"), F.col("upload_id"))
+        (F.col("start") + F.col("line_no")).alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"), "upload_id", "line_no")
      .write.mode("overwrite").parquet(target))
     return spark.read.parquet(target).select(
-        F.col("upload_id").cast("long"), F.col("offset").cast("int").alias("line_no"),
+        F.col("upload_id").cast("long"), F.col("line_no").cast("int"),
         F.col("value").cast("string").alias("value"))
 
 
@@ -86,7 +89,8 @@ def dashboard_upload_run(spark: SparkSession, data_dir: str, upload_id: int | No
                          store: str | None = None) -> DataFrame:
     """Upload-and-analyse: empty the store, publish the upload's rows, stream-score them, serve the store.
 
-    Without an ``upload_id`` the most recently posted complete upload is analysed.
+    Without an ``upload_id`` the most recently posted complete upload is analysed. The alerts are
+    returned, and served to the dashboard as JSON lines in the folder ``feed_path(store)``.
     """
     from txnguard.operators.persistence import load_model, save_model
     from txnguard.streaming.jobs import new_outputs
@@ -95,6 +99,7 @@ def dashboard_upload_run(spark: SparkSession, data_dir: str, upload_id: int | No
 
     store = store or work_path(spark, "dashboard", "alerts")
     spark.createDataFrame([], DASHBOARD_STORE_SCHEMA).write.mode("overwrite").parquet(store)
+    dashboard_feed(spark, store).select("record").write.mode("overwrite").text(feed_path(store))
     if upload_id is None:
         upload_id = latest_complete_upload(spark, data_dir)
     lines = tables.upload_lines(spark, data_dir).filter(F.col("upload_id") == F.lit(int(upload_id)))
@@ -113,9 +118,15 @@ def dashboard_upload_run(spark: SparkSession, data_dir: str, upload_id: int | No
     alerts = read_stream_alerts(spark, outputs.alerts).select(
         F.col("offset").cast("int").alias("line_no"), "Time", "Amount", "Prediction")
     alerts.write.mode("overwrite").parquet(store)
+    dashboard_feed(spark, store).select("record").write.mode("overwrite").text(feed_path(store))
     return spark.read.schema(DASHBOARD_STORE_SCHEMA).parquet(store)
 
 
+def feed_path(store: str) -> str:
+    """Folder of the JSON lines that the dashboard loads."""
+    return store.rstrip("/") + "_feed"
+
+
 def dashboard_feed(spark: SparkSession, store: str) -> DataFrame:
     """The dashboard store as JSON records, one per alert."""
     alerts = spark.read.schema(DASHBOARD_STORE_SCHEMA).parquet(store)
