@@ -54,6 +54,14 @@ def test_bpe_equals_the_library(spark, library):
         assert found[i].lang is None
 
 
+def test_bpe_knows_the_letters_that_the_library_knows(library):
+    encoder = bpe.BytePairEncoder.from_json(tokenizer_json())
+    newer = [0x1C89, 0xA7CB, 0xA7DA, 0x105C0, 0x10D50, 0x1E5D0]  # letters of recent Unicode versions
+    for c in map(chr, [*newer, *range(0x80, 0x3000, 7)]):
+        text = f"a{c}b1{c}'s{c}{c} \u03a3{c}"
+        assert list(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_give_back_every_document(spark, library, scratch):
     texts = [*ODD, prose(2, 500)]
     folder = f"file://{scratch}/tokens"
@@ -106,6 +114,7 @@ def test_url_rules(spark):
         "": ("allow", None),
     }
     pages = spark.createDataFrame([(u, "clash") for u in [*urls, None, None]], "url string, verdict string")
+    pages = pages.withColumn("best", F.lit("clash"))
     found = url_rules.judge_urls(pages, url_rules.SITE_RULES + url_rules.JUNK_RULES).collect()
     assert len(found) == len(urls) + 2
     for row in found:
@@ -206,6 +215,17 @@ def test_lines_may_differ_in_fifteen_percent(spark):
     assert dropped(spark, line, line.replace(line.split()[3], "é" * 10)) == [0, 1]
 
 
+def test_lines_with_other_numbers_stay(spark):
+    line = "In 1890 the town had 87 inhabitants and one small church by the river"
+    assert dropped(spark, line, line.replace("1890", "2019"), line.replace("87", "88"), line.replace("small", "smal")) == [0, 0, 0, 1]
+
+
+def test_line_dedup_keeps_columns_with_clashing_names(spark):
+    docs = table(spark, [prose(70, 9)] * 2).withColumns({c: F.lit(c) for c in ("row", "place", "key", "line", "node")})
+    found = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.n_dropped, r.row, r.place, r.key, r.line, r.node) for r in found] == [(n, "row", "place", "key", "line", "node") for n in (0, 1)]
+
+
 def test_short_lines_go_only_as_boilerplate(spark):
     assert dropped(spark, *["Accept all cookies"] * 20, "Thank you", "Thank you") == [0] + [1] * 19 + [0, 0]
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,6 +20,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from txnguard.llm import words
 
@@ -51,6 +52,9 @@ class BytePairEncoder:
         self.merged = [vocab[left + right] for left, right in pairs]
         split = next(p for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
+        rules = definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.normalizer = Tokenizer.from_str(json.dumps(rules)).normalizer
+        self.splitter = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.remembered: dict[str, tuple[int, ...]] = {}
 
@@ -109,15 +113,12 @@ class BytePairEncoder:
     def split(self, text: str) -> list[str]:
         """Normalise a text without special tokens and cut it into pieces.
 
-        Characters newer than Python's own Unicode tables count as neither letters nor digits.
+        Which characters are letters, and their lower case, differs between versions of Unicode, so
+        texts beyond ASCII go through the tokenizers library's own normaliser and splitter.
         """
         if text.isascii():
             return self.pieces.findall(text.lower())
-        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        known = "".join(["\uffff" if unicodedata.category(c) == "Cn" else c for c in plain])
-        if known == plain:
-            return self.pieces.findall(plain)
-        return [plain[m.start() : m.end()] for m in self.pieces.finditer(known)]
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def encode(self, text: str) -> list[int] | tuple[int, ...]:
         """Ids of a text; strings of special tokens become their ids."""

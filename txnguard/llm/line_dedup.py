@@ -1,8 +1,8 @@
 """Removal of repeated lines across documents, near copies included, with built-in functions only.
 
-Lines are normalised (lower case, numbers as one zero, no punctuation). Equal ones are copies. Others
-are compared if they share a rare pair of neighbouring words, and count as copies if their edit
-similarity is high. Of each connected group one line stays: the first by doc_id and position.
+Lines are normalised (lower case, no punctuation). Equal ones are copies. Others are compared if they
+share a rare pair of neighbouring words, and count as copies if their edit similarity is high and
+their numbers are the same: lines that differ in a number state different facts. Of each connected group one line stays: the first by doc_id and position.
 
 Each line is searched by a sample of its word pairs, those with the smallest hashes, so that copies
 sample the same ones. The commonest quarter of a sample fetches nothing: lines that are alike in more
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.links import link_groups
-from txnguard.llm.stored import stored
+from txnguard.llm.stored import discard, stored
 
 #: Shorter lines have no near copies: one other word makes another line.
 LEAST_WORDS = 5
@@ -30,8 +30,8 @@ UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 
 
 def normalised(line: Column) -> Column:
-    """Letters in lower case, numbers as 0, and one space for whatever stands between them."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}+", "0"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """Letters in lower case, numbers, and one space for whatever stands between them."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def line_prints(docs: DataFrame) -> DataFrame:
@@ -70,25 +70,30 @@ def rare_pairs(lines: DataFrame, prints: DataFrame) -> DataFrame:
 
 def near_lines(docs: DataFrame, lines: DataFrame, prints: DataFrame) -> DataFrame:
     """Groups of lines that are near copies: node and root, both keys."""
-    entries = stored(rare_pairs(lines, prints), "rare-pairs")
-    x, y = (entries.select("bucket", F.struct("node", "length").alias(side)) for side in "xy")
+    pairs = stored(rare_pairs(lines, prints), "rare-pairs")
+    x, y = (pairs.select("bucket", F.struct("node", "length").alias(side)) for side in "xy")
     other = (x["bucket"] == y["bucket"]) & (F.col("x.node") != F.col("y.node")) & may_link("x", "y")
     entries = stored(x.join(y, other, "left_semi").select("bucket", "x.*"), "near-lines")
+    discard(pairs)
     wanted = entries.select(F.col("node").alias("key")).distinct()
     places = prints.join(wanted, "key", "left_semi").select("key", "first.row", "first.place")
     held = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(places, "row")
     line = F.get(F.split("text", "\n"), F.col("place"))
-    texts = stored(held.select("key", normalised(line).alias("line")).distinct(), "near-line-texts")
+    held = held.select("key", normalised(line).alias("line")).distinct()
+    texts = stored(held.withColumn("numbers", F.trim(F.regexp_replace("line", r"[^\p{N}]+", " "))), "near-line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("key").alias("a"), F.col("line").alias("x"))
-        right = texts.select(F.col("key").alias("b"), F.col("line").alias("y"))
-        both = pairs.join(left, "a").join(right, "b")
+        left = texts.select(F.col("key").alias("a"), F.col("line").alias("x"), "numbers")
+        right = texts.select(F.col("key").alias("b"), F.col("line").alias("y"), "numbers")
+        both = pairs.join(left, "a").join(right, ["b", "numbers"])
         # The work grows with the edits allowed (-1: there are more), and most copies differ in few: try a tenth first.
         within = [f"levenshtein(x, y, cast({EDITS} * greatest(length(x), length(y)) / {part} as int)) >= 0" for part in (1000, 100)]
         return both.where(F.expr(" OR ".join(within)))
 
-    return link_groups(entries, may_link, verify)
+    groups = link_groups(entries, may_link, verify)
+    discard(entries)
+    discard(texts)
+    return groups
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -107,11 +112,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = grouped.select("key", "root").join(kept, "root").select("key", "kept")
     copies = lines.select("row", "place", "key").join(kept, "key")
     copies = copies.where((F.col("row") != F.col("kept.row")) | (F.col("place") != F.col("kept.place")))
-    dropped = copies.groupBy("row").agg(F.collect_set("place").alias("_places"))
+    dropped = copies.groupBy(F.col("row").alias("_row")).agg(F.collect_set("place").alias("_places"))
 
     columns = [c for c in docs.columns if c != "n_dropped"]
     marked = docs.select(*columns, F.xxhash64("doc_id", "text").alias("_row"))
-    marked = marked.join(dropped, marked["_row"] == dropped["row"], "left")
+    marked = marked.join(dropped, "_row", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_places", i)), "\n")
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(left).alias("text")
     n_dropped = F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_dropped")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.llm.stored import stored
+from txnguard.llm.stored import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     its smallest neighbour, so every component ends as a star around its smallest node.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    before = None
+    before = last = None
     while True:
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
@@ -33,6 +33,9 @@ def components(links: DataFrame) -> DataFrame:
         small = edges.join(least, "node")
         edges = small.select(F.col("root").alias("node"), F.col("least").alias("root")).union(small.select("node", "least"))
         edges = stored(edges.where("node <> root").distinct(), "component-steps")
+        if last is not None:
+            discard(last)
+        last = edges
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if mark == before:
             return edges
@@ -55,21 +58,34 @@ def link_groups(
         fixed = roots.groupBy("bucket").agg(pick(F.struct(*attributes, "root")).alias("y"), F.min("root").alias("lo"), F.max("root").alias("hi"))
         fixed = fixed.where("lo <> hi").select("bucket", "y")
         pairs = roots.select("bucket", F.struct(*attributes, "root").alias("x")).join(fixed, "bucket")
+        old = (links, roots)
         links, roots = joined(entries, links, pairs, may_link, verify)
+        for table in old:
+            if table is not None:
+                discard(table)
     unsettled = roots.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
     left = roots.join(unsettled.select("bucket"), "bucket", "left_semi")
     x, y = (left.select("bucket", F.struct(*attributes, "root").alias(side)) for side in "xy")
     pairs = x.join(y, "bucket").where("x.root < y.root")
-    links, _ = joined(entries, links, pairs, may_link, verify)
-    return components(links)
+    found = stored(verified(pairs, may_link, verify), "links")
+    groups = components(links.union(found))
+    for table in (links, found, roots):
+        discard(table)
+    return groups
 
 
 def joined(entries, links, pairs, may_link, verify) -> tuple[DataFrame, DataFrame]:
     """All links so far with those among the new pairs, and the entries with their components' roots."""
-    pairs = pairs.where("x.root <> y.root").where(may_link("x", "y"))
-    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    found = verify(pairs).select("a", "b")
+    found = verified(pairs, may_link, verify)
     links = stored(found if links is None else links.union(found), "links")
     found = components(links)
-    roots = entries.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return links, stored(roots, "roots")
+    roots = stored(entries.join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "roots")
+    discard(found)
+    return links, roots
+
+
+def verified(pairs, may_link, verify) -> DataFrame:
+    """Links (a, b) among pairs of entries x and y that are still in different components."""
+    pairs = pairs.where("x.root <> y.root").where(may_link("x", "y"))
+    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return verify(pairs).select("a", "b")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from txnguard.llm import words
 from txnguard.llm.links import link_groups
-from txnguard.llm.stored import stored
+from txnguard.llm.stored import discard, stored
 
 SHINGLE = 5
 #: Least similarity: size of the intersection in hundredths of the union.
@@ -192,7 +192,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
         bound = F.aggregate(F.zip_with("x.bins", "y.bins", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
         return both.where(enough(bound)).where(enough(F.size(F.array_intersect("x.grams", "y.grams"))))
 
-    groups = link_groups(stored(entries, "gram-prefixes"), may_link, verify)
+    entries = stored(entries, "gram-prefixes")
+    groups = link_groups(entries, may_link, verify)
+    discard(entries)
+    discard(inner)
     found = sets.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("root"))
     return profiles.join(found, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")

@@ -96,12 +96,12 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], otherwise: str = "a
     everywhere = index.where("token is null").drop("token")  # rules without a literal token
     candidates = tokens.join(index, "token").drop("token").unionByName(sites.join(everywhere))
     best = F.max(F.struct("site_rule", F.length("rule").alias("size"), "rule", "action"))
-    fitting = candidates.where(F.rlike(address, F.col("pattern"))).groupBy("host", "path").agg(best.alias("best"))
+    fitting = candidates.where(F.rlike(address, F.col("pattern"))).groupBy("host", "path").agg(best.alias("_best"))
     return rows.join(fitting, ["host", "path"], "left").select(
         *[c for c in pages.columns if c not in added],
         "host",
         "path",
-        F.col("best.rule").alias("rule"),
-        F.col("best.site_rule").alias("site_rule"),
-        F.coalesce("best.action", F.lit(otherwise)).alias("verdict"),
+        F.col("_best.rule").alias("rule"),
+        F.col("_best.site_rule").alias("site_rule"),
+        F.coalesce("_best.action", F.lit(otherwise)).alias("verdict"),
     )
