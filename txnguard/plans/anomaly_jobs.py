@@ -18,8 +18,8 @@ def _fit_and_score(spark: SparkSession, data_dir: str, trees: int = 100, sample_
     rows = valid_transactions(tables.card_txns(spark, data_dir)).persist()
     forest = fit_forest(spark, rows, trees, sample_size, seed)
     scores = score_forest(spark, forest, rows, keep=rows.columns).persist()
-    rows.unpersist()
     cut = exact_cut(scores, "anomaly_score", 1.0 - contamination)
+    rows.unpersist()
     folder = work_path(spark, "anomaly", "iforest")
     nodes = nodes_frame(spark, forest).withColumn("cut_off", F.lit(float(cut)))
     nodes.coalesce(1).write.mode("overwrite").parquet(f"{folder}/forest")
