@@ -117,3 +117,15 @@ def test_links_are_counted_over_all_documents(spark, pair):
         assert found[i].n_best == sum(counts[x] == most[x[0]] for x in own)
         assert found[i].ids == "clash"
     assert alignment.count_links(alignment.link_tokens(docs.where(F.lit(False)), *files)).count() == 0
+
+
+def test_parts_of_aligned_texts_hold_the_links_of_the_whole(pair):
+    texts = [*mixed(5, 200), None, "", "word " * 3000, ""]
+    groups = pair.align(pa.array(texts))
+    cuts = [0, 1, 90, 201, 202, 203, 204]
+    parts = [groups.part(i, j) for i, j in zip(cuts, cuts[1:])]
+    size = len(pair.a_bytes)
+    assert [d for part in parts for d in part.digests(size)] == groups.digests(size)
+    for side in (0, 1):
+        assert np.array_equal(np.concatenate([part.links()[side] for part in parts]), groups.links()[side])
+    assert np.array_equal(np.concatenate([np.diff(part.links()[2]) for part in parts]), np.diff(groups.links()[2]))
