@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from txnguard.llm import (
     url_rules,
 )
 from txnguard.llm.queries import tokenizer_json
+from txnguard.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, ids string, kept string"
 ODD = ["", None, " \t\n", "a", "Ein Wort mehr ÉTÉ é", "don't <|endoftext|> stop", "x" * 3000, "same text", "same text"]
@@ -226,6 +228,17 @@ def test_line_dedup_keeps_columns_with_clashing_names(spark):
     assert [(r.n_dropped, r.row, r.place, r.key, r.line, r.node) for r in found] == [(n, "row", "place", "key", "line", "node") for n in (0, 1)]
 
 
+def test_line_dedup_leaves_only_the_table_its_result_reads(spark):
+    def tables():
+        folder = Path(work_dir(spark).removeprefix("file:"))
+        return {f"{path.parent.name}/{path.name}" for path in folder.glob("*/*")}
+
+    before = tables()
+    found = line_dedup.drop_repeated_lines(table(spark, [prose(71, 12), prose(71, 12), f"{prose(71, 11)} another"]))
+    assert [name.split("/")[0] for name in tables() - before] == ["dropped-lines"]
+    assert found.where("n_dropped = 1").count() == 2
+
+
 def test_short_lines_go_only_as_boilerplate(spark):
     assert dropped(spark, *["Accept all cookies"] * 20, "Thank you", "Thank you") == [0] + [1] * 19 + [0, 0]
 
