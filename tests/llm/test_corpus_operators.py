@@ -222,6 +222,15 @@ def test_lines_with_other_numbers_stay(spark):
     assert dropped(spark, line, line.replace("1890", "2019"), line.replace("87", "88"), line.replace("small", "smal")) == [0, 0, 0, 1]
 
 
+def test_copies_of_long_lines_are_settled_by_the_parts_that_differ(spark):
+    words = " ".join(f"{a}{w}" for a, w in zip("aopstr" * 50, prose(64, 300).split(), strict=True)).split()
+    lines = [" ".join(words), " ".join([*words[:50], "added", *words[51:200], *words[201:]]), " ".join(words[::-1])]
+    pairs = spark.createDataFrame([(lines[0], lines[1]), (lines[0], lines[2])], "x string, y string")
+    pairs = pairs.withColumns({f"{c}_parts": F.split(c, line_dedup.PART_STARTS) for c in "xy"})
+    found = pairs.selectExpr(f"{line_dedup.edits_between_parts()} AS edits", "levenshtein(x, y) AS least").collect()
+    assert found[0].least <= found[0].edits <= found[0].least + 5 and found[1].edits is None
+
+
 def test_line_dedup_keeps_columns_with_clashing_names(spark):
     docs = table(spark, [prose(70, 9)] * 2).withColumns({c: F.lit(c) for c in ("row", "place", "key", "line", "node")})
     found = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
