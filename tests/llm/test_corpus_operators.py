@@ -78,6 +78,15 @@ def test_token_files_give_back_every_document(spark, library, scratch):
     assert [r.doc_id for r in token_files.read_token_files(spark, folder, [3]).collect()] == [3]
 
 
+def test_words_of_earlier_batches_are_not_encoded_again(library):
+    encoder = token_files.LibraryEncoder(tokenizer_json())
+    words = ["usual", "words,", "Übung"]
+    first = encoder.encode(words)
+    encoder.tokenizer = None
+    assert encoder.encode(words[::-1]) == first[::-1]
+    assert first == [tuple(library.encode(word, add_special_tokens=False).ids) for word in words]
+
+
 def test_a_damaged_frame_is_noticed(scratch):
     path = os.path.join(scratch, "one.zst")
     with open(path, "wb") as file:
